@@ -1,0 +1,15 @@
+from pathlib import Path
+
+from levyline.plans import facts
+from tests.oracle import assert_same, duck_views
+
+SQL = (Path(facts.__file__).parent / "component_fact.sql").read_text()
+
+
+def test_component_fact_matches_sql(spark, sf01):
+    n = assert_same(facts.component_fact(spark, sf01), duck_views(sf01), SQL)
+    assert n > 0
+
+
+def test_component_fact_odd_rows(spark, odd):
+    assert_same(facts.component_fact(spark, odd), duck_views(odd), SQL)

@@ -55,6 +55,12 @@ def utc_instant(ntz: Column) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.current_timezone(), ntz).cast("timestamp")
 
 
+def utc_date(ts: Column | str) -> Column:
+    """UTC calendar date of an instant, whatever the session time zone."""
+    wall = col_of(ts).cast("timestamp_ntz")
+    return F.to_date(F.convert_timezone(F.current_timezone(), F.lit("UTC"), wall))
+
+
 def local_date(utc_ntz: Column, time_zone: str) -> Column:
     """Calendar date in ``time_zone`` of a UTC wall-clock timestamp."""
     return F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(time_zone), utc_ntz))

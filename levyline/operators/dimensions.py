@@ -274,3 +274,39 @@ def catalog_gtins(product_catalog: DataFrame) -> DataFrame:
 
 def taxability_of(label: Column) -> Column:
     return classify_label(label)
+
+
+def moved_devices(schedule: DataFrame) -> DataFrame:
+    """Devices placed in more than one distinct jurisdiction, with their latest placement's code.
+
+    The latest placement is the row with the greatest start (an open start
+    is the lowest); if rows with different codes share that start, the
+    latest code is null.
+    """
+    w = Window.partitionBy("device_id")
+    ranked = schedule.withColumn("_max_from", F.max("valid_from").over(w))
+    code_key = F.coalesce(F.col("jurisdiction_code"), F.lit("\u0000"))
+    latest = F.when(F.col("valid_from") == F.col("_max_from"), code_key)
+    grouped = ranked.groupBy("device_id").agg(
+        F.count_distinct("jurisdiction_code").alias("_codes"),
+        F.count_distinct(latest).alias("_latest_n"),
+        F.max(F.when(F.col("valid_from") == F.col("_max_from"), F.col("jurisdiction_code"))).alias("_latest"),
+    )
+    return grouped.filter(F.col("_codes") > 1).select(
+        "device_id", F.when(F.col("_latest_n") == 1, F.col("_latest")).alias("latest_code")
+    )
+
+
+def zip_fallback(schedule: DataFrame) -> DataFrame:
+    """Fill a placement's missing jurisdiction from its ZIP when the ZIP maps to exactly one."""
+    per_zip = schedule.filter(F.col("zip").isNotNull() & F.col("jurisdiction_code").isNotNull()).groupBy(
+        F.col("zip").alias("_zip")
+    ).agg(F.count_distinct("jurisdiction_code").alias("zip_jurisdictions"), F.max("jurisdiction_code").alias("_only"))
+    joined = schedule.join(per_zip, F.col("zip") == F.col("_zip"), "left")
+    fill = F.when(F.col("zip_jurisdictions") == 1, F.col("_only"))
+    filled = F.col("jurisdiction_code").isNull() & fill.isNotNull()
+    return joined.select(
+        "device_id", "zip", "valid_from", "valid_to",
+        F.coalesce(F.col("jurisdiction_code"), fill).alias("jurisdiction_code"),
+        filled.alias("filled_from_zip"),
+    )

@@ -64,3 +64,47 @@ def tax_lines(
 def component_fact_columns(wide: DataFrame) -> DataFrame:
     """The fact's published columns."""
     return wide.select(*FACT_COLUMNS)
+
+
+def flat_fact(paid: DataFrame, classes: DataFrame, open_placements: DataFrame, card: DataFrame, state_rate) -> DataFrame:
+    """Flat-rate tax per line: one summed rate per jurisdiction, state share removed for Local Only.
+
+    ``open_placements`` gives each device's open-ended placement and
+    ``card`` each jurisdiction's summed rate on the pricing date, so both
+    joins are plain equi-joins on small dimensions.
+    """
+    from levyline.functions import numbers
+    from levyline.operators.tax import flat_effective_rate
+
+    x = attach_class(paid, classes)
+    p = open_placements.select(F.col("device_id").alias("_p_dev"), "jurisdiction_code")
+    x = x.join(p, F.col("device_id") == F.col("_p_dev"), "left").drop("_p_dev")
+    c = card.select(F.col("jurisdiction_code").alias("_c_code"), F.col("total_rate").alias("_card_rate"))
+    x = x.join(c, F.col("jurisdiction_code") == F.col("_c_code"), "left").drop("_c_code")
+    total = F.coalesce(F.col("_card_rate"), numbers.zero_rate()).cast(numbers.RATE)
+    eff = flat_effective_rate(total, F.col("taxability"), state_rate)
+    return x.select(
+        "source_file", "row_no", "txn_date", "device_id", "sku", "amount", "class", "taxability", "jurisdiction_code",
+        total.alias("total_rate"), eff.alias("effective_rate"),
+        numbers.money(F.col("amount") * eff).alias("line_tax"),
+    )
+
+
+TAX_OUTPUTS = (
+    [f"rate_{c}" for c in dims.COMPONENTS] + ["other_rates", "has_rates"]
+    + [f"tax4_{c}" for c in dims.COMPONENTS] + ["tax4_other"]
+    + [f"tax_{c}" for c in dims.COMPONENTS] + ["tax_total", "rounding_adj"]
+)
+
+
+def retaxed_total(lines: DataFrame, rate_segments: DataFrame, code: str, on_date: Column, name: str) -> DataFrame:
+    """Add column ``name``: the line's tax total at the rates of jurisdiction ``code`` on ``on_date``.
+
+    The rates are attached with the same one-to-one segment join as the fact,
+    so a what-if costs one more join and no shuffle of the lines.
+    """
+    keep = [c for c in lines.columns if c not in TAX_OUTPUTS]
+    base = lines.select(*keep, F.col("tax_total").alias("_actual_tax"), F.col(code).alias("_alt_code"))
+    x = attach_segment(base, rate_segments, "_alt_code", "jurisdiction_code", on_date, RATE_COLUMNS, "_alt_")
+    taxed = add_component_tax(x)
+    return taxed.select(*keep, F.col("_actual_tax").alias("tax_total"), F.col("tax_total").alias(name))

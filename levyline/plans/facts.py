@@ -1,10 +1,16 @@
-"""Fact-building jobs over a folder of input tables."""
+"""Fact-building jobs over a folder of input tables.
+
+Every job takes the Spark session and the folder of input tables and
+returns a lazy DataFrame; nothing runs until the caller writes or collects
+it.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from levyline.operators import conform, dimensions as dims, fact
+from levyline.operators import conform, dimensions as dims, fact, reports
 from levyline.settings import DEFAULT, TaxSettings
 from levyline.sources.tables import TableFolder
 
@@ -13,17 +19,59 @@ def conformed_orders(tables: TableFolder, settings: TaxSettings = DEFAULT) -> Da
     return conform.conform_order_lines(tables.order_details(), settings)
 
 
-def order_tax_lines(tables: TableFolder, settings: TaxSettings = DEFAULT) -> DataFrame:
-    """Wide tax fact of paid order lines (with rate columns and helper columns)."""
-    paid = conform.paid_lines(conformed_orders(tables, settings))
+def paid_orders(tables: TableFolder, settings: TaxSettings = DEFAULT) -> DataFrame:
+    return conform.paid_lines(conformed_orders(tables, settings))
+
+
+def order_tax_lines(tables: TableFolder, settings: TaxSettings = DEFAULT, paid: DataFrame | None = None) -> DataFrame:
+    """Wide tax fact of paid order lines, with rate columns and helper columns kept."""
+    lines = paid if paid is not None else paid_orders(tables, settings)
     return fact.tax_lines(
-        paid,
+        lines,
         dims.sku_classes(tables.sku_tax_class()),
         dims.device_segments(dims.device_schedule(tables.machine_map())),
         dims.rate_segments(tables.jurisdiction_rates()),
     )
 
 
+def conform_order_lines(spark: SparkSession, tables_dir: str, settings: TaxSettings = DEFAULT) -> DataFrame:
+    """Typed, validated order lines with parse flags; every line kept."""
+    return conformed_orders(TableFolder(spark, tables_dir), settings)
+
+
 def component_fact(spark: SparkSession, tables_dir: str, settings: TaxSettings = DEFAULT) -> DataFrame:
     """Tax per rate component for each paid sale line, one row per line."""
     return fact.component_fact_columns(order_tax_lines(TableFolder(spark, tables_dir), settings))
+
+
+def join_effective_rates(spark: SparkSession, tables_dir: str, settings: TaxSettings = DEFAULT) -> DataFrame:
+    """Each paid line with each rate component in force on its date (long form)."""
+    return reports.join_effective_rates(order_tax_lines(TableFolder(spark, tables_dir), settings))
+
+
+def tax_in_backout(spark: SparkSession, tables_dir: str, settings: TaxSettings = DEFAULT) -> DataFrame:
+    """Tax backed out of tax-inclusive line amounts with banker's rounding."""
+    return reports.backout(order_tax_lines(TableFolder(spark, tables_dir), settings))
+
+
+def flat_fact(spark: SparkSession, tables_dir: str, settings: TaxSettings = DEFAULT) -> DataFrame:
+    """Flat-rate tax per paid line at the rates in force on ``settings.flat_as_of``."""
+    tables = TableFolder(spark, tables_dir)
+    return fact.flat_fact(
+        paid_orders(tables, settings),
+        dims.sku_classes(tables.sku_tax_class()),
+        dims.latest_open_placement(dims.device_schedule(tables.machine_map())),
+        dims.rate_card(tables.jurisdiction_rates(), settings.flat_as_of),
+        settings.state_rate,
+    )
+
+
+def fact_with_qty(tables: TableFolder, settings: TaxSettings = DEFAULT) -> DataFrame:
+    """The wide fact; paid lines carry their quantity and description through the joins."""
+    return order_tax_lines(tables, settings)
+
+
+def with_period(df: DataFrame, column: str, frequency: str) -> DataFrame:
+    from levyline.functions import dates
+
+    return df.withColumn("filing_period", dates.filing_period(F.col(column), frequency))

@@ -7,7 +7,7 @@ so a job that needs two columns of a wide export reads two columns.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,13 +29,20 @@ class TableFolder:
 
     spark: SparkSession
     folder: str
+    overrides: dict[str, DataFrame] = field(default_factory=dict)
 
     def path(self, name: str) -> str:
         return f"{self.folder.rstrip('/')}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
+        if name in self.overrides:
+            return self.overrides[name]
         return self.spark.read.parquet(self.path(name))
 
+    def with_table(self, name: str, df: DataFrame) -> "TableFolder":
+        """The same folder with ``name`` replaced by ``df`` (a stream, a staged or a what-if table)."""
+        return replace(self, overrides={**self.overrides, name: df})
+
     def order_details(self) -> DataFrame:
         return self.read(ORDER_DETAILS)
 

@@ -14,17 +14,29 @@ from pyspark.sql import functions as F
 
 from levyline.functions.text import clean, col_of
 
-# Sale date formats found in order exports, one per file.
-SALE_DATE_FORMATS = ("yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss", "MM/dd/yyyy")
+# Sale date formats found in order exports (one per file), each with the
+# text shape that selects it.
+SALE_DATE_FORMATS = (
+    ("yyyy-MM-dd", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
+    ("yyyy-MM-dd HH:mm:ss", r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"),
+    ("MM/dd/yyyy", r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"),
+)
 
 # Spreadsheet day serials count days from this date.
 SERIAL_EPOCH = "1899-12-30"
 
 
 def parse_sale_date(c: Column | str) -> Column:
-    """Sale date from any of the export formats, else null."""
+    """Sale date from any of the export formats, else null.
+
+    The text's shape picks the one format to try, so a value is parsed once
+    rather than failing through every format.
+    """
     text = clean(col_of(c).cast("string"))
-    return F.coalesce(*[F.try_to_date(text, f) for f in SALE_DATE_FORMATS])
+    out = None
+    for fmt, shape in SALE_DATE_FORMATS:
+        out = (F.when if out is None else out.when)(text.rlike(shape), F.try_to_date(text, fmt))
+    return out
 
 
 def parse_iso_date(c: Column | str) -> Column:

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from levyline.functions import text
 
-# Words of a description: runs of letters, lower-cased.
-WORD_PATTERN = r"\p{L}+"
+# Words of a description: runs of three or more letters, lower-cased (so
+# pack and size marks such as "oz", "ct" or "pk" are not words).
+WORD_PATTERN = r"\p{L}{3,}"
 
 
 def words(description: Column) -> Column:
@@ -30,7 +31,8 @@ def train(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
     log_prior, log_norm). ``log_weight`` is the smoothed log-likelihood of the
     word given the class less the log-likelihood of an unseen word, so a
     product's score is ``log_prior + n_words * log_norm + sum(log_weight)``.
-    The vocabulary size is one scalar computed up front.
+    The vocabulary size and the number of classes are scalars computed up
+    front; a word's weight is also scaled by its inverse class frequency.
     """
     ex = examples.select("class", words("description").alias("w")).filter(F.col("class").isNotNull())
     tokens = ex.select("class", F.explode("w").alias("word"))
@@ -43,9 +45,13 @@ def train(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.log(F.col("docs") / F.sum("docs").over(all_classes)).alias("log_prior"),
         (-F.log(F.coalesce(F.col("n_words"), F.lit(0)) + F.lit(vocab))).alias("log_norm"),
     )
-    word_stats = tokens.groupBy("word", "class").agg(F.count(F.lit(1)).alias("n")).select(
-        "word", "class", F.log1p(F.col("n")).alias("log_weight")
-    )
+    n_classes = max(ex.select("class").distinct().count(), 1)
+    per_word = Window.partitionBy("word")
+    counted = tokens.groupBy("word", "class").agg(F.count(F.lit(1)).alias("n"))
+    # A word seen with many classes (a brand) says little about the class:
+    # its weight is scaled by its inverse class frequency.
+    idf = F.log(F.lit(float(n_classes)) / F.count(F.lit(1)).over(per_word))
+    word_stats = counted.select("word", "class", (F.log1p(F.col("n")) * (F.lit(1.0) + idf)).alias("log_weight"))
     return word_stats, class_stats
 
 

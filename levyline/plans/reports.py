@@ -123,3 +123,11 @@ def rate_card(spark: SparkSession, tables_dir: str, as_of: dt.date = dt.date(202
 def zip_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Placements with a missing jurisdiction filled from a ZIP that has exactly one."""
     return dims.zip_fallback(dims.device_schedule(TableFolder(spark, tables_dir).machine_map()))
+
+
+def device_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each device's placements cut into non-overlapping date segments, with the jurisdiction in force."""
+    schedule = dims.device_schedule(TableFolder(spark, tables_dir).machine_map())
+    return dims.device_segments(schedule).select(
+        "device_id", F.col("seg_from").alias("segment_from"), F.col("seg_to").alias("segment_to"), "jurisdiction_code"
+    )

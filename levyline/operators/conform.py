@@ -9,7 +9,7 @@ identical sales on different rows are both real and both stay.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from levyline.functions import dates, numbers, text
@@ -64,7 +64,8 @@ def conform_device_exports(device_exports: DataFrame, settings: TaxSettings = DE
     """Typed vendor export lines: UTC sale time, local sale date, line amount and collected tax.
 
     The line amount is the extended price, else quantity times unit price
-    less discount (a blank discount is 0), else 0 with ``bad_amount``.
+    less discount (a blank discount is 0), else 0; ``bad_amount`` marks a 0
+    that came from text that could not be read.
     """
     lines = distinct_lines(device_exports)
     utc = dates.parse_utc_wallclock("timestamp")
@@ -74,6 +75,14 @@ def conform_device_exports(device_exports: DataFrame, settings: TaxSettings = DE
     discount = F.when(text.is_blank("discount"), numbers.zero_money()).otherwise(numbers.read_money("discount"))
     computed = numbers.money(qty * unit_price - discount)
     gross = F.coalesce(extended, computed)
+
+    def unreadable(raw: str, value: Column) -> Column:
+        return ~text.is_blank(raw) & value.isNull()
+
+    from_bad_text = (
+        unreadable("extended_price", extended) | unreadable("qty", qty) | unreadable("unit_price", unit_price)
+        | unreadable("discount", discount)
+    )
     return lines.select(
         "source_file",
         "row_no",
@@ -86,7 +95,7 @@ def conform_device_exports(device_exports: DataFrame, settings: TaxSettings = DE
         F.coalesce(gross, numbers.zero_money()).alias("gross"),
         numbers.read_money("tax_collected").alias("tax_collected"),
         text.upper_key("class_label_raw").alias("class_label"),
-        gross.isNull().alias("bad_amount"),
+        (gross.isNull() & from_bad_text).alias("bad_amount"),
         F.col("description"),
         F.col("device_name"),
         F.col("location_name"),

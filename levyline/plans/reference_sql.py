@@ -3,8 +3,8 @@
 Each ``<query>.sql`` file beside this module states a job's result in
 portable SQL over the input tables registered as views by name. A file whose
 first line is ``-- input: component_fact`` reads the line fact as ``fact``
-(and ``-- input: component_fact, conform_order_lines`` also the typed lines
-as ``lines``); :func:`statement` inlines those as common table expressions.
+(likewise ``conform_order_lines`` as ``lines``, ``flat_fact`` as ``flat``
+and ``device_schedule`` as ``sched``); :func:`statement` inlines those as common table expressions.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pathlib import Path
 
 FOLDER = Path(__file__).parent
-ALIASES = {"component_fact": "fact", "conform_order_lines": "lines"}
+ALIASES = {"component_fact": "fact", "conform_order_lines": "lines", "flat_fact": "flat", "device_schedule": "sched"}
 
 
 def names() -> list[str]:

@@ -1,8 +1,9 @@
 """Date and time parsing for sale lines, vendor exports and workbooks.
 
 Every format is listed explicitly and parsed with ``try_to_date`` (or
-assembled with ``try_make_timestamp_ntz``) so a bad value becomes null instead of failing the job, and impossible calendar
-dates (``2025-02-30``) are rejected. Nothing here depends on the session
+assembled with ``try_make_timestamp_ntz``), so a bad value becomes null
+instead of failing the job, and impossible calendar dates (``2025-02-30``)
+are rejected. Nothing here depends on the session
 time zone: UTC wall-clock text is parsed as ``timestamp_ntz`` and moved to
 the business zone with ``convert_timezone``.
 """

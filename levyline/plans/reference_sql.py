@@ -4,7 +4,8 @@ Each ``<query>.sql`` file beside this module states a job's result in
 portable SQL over the input tables registered as views by name. A file whose
 first line is ``-- input: component_fact`` reads the line fact as ``fact``
 (likewise ``conform_order_lines`` as ``lines``, ``flat_fact`` as ``flat``
-and ``device_schedule`` as ``sched``); :func:`statement` inlines those as common table expressions.
+``device_schedule`` as ``sched``, ``tax_in_backout`` as ``backout`` and
+the shared ``_line_rates`` statement, each line's rates in force, as ``lr``); :func:`statement` inlines those as common table expressions.
 """
 
 from __future__ import annotations
@@ -12,11 +13,19 @@ from __future__ import annotations
 from pathlib import Path
 
 FOLDER = Path(__file__).parent
-ALIASES = {"component_fact": "fact", "conform_order_lines": "lines", "flat_fact": "flat", "device_schedule": "sched"}
+ALIASES = {
+    "component_fact": "fact",
+    "conform_order_lines": "lines",
+    "flat_fact": "flat",
+    "device_schedule": "sched",
+    "tax_in_backout": "backout",
+    "_line_rates": "lr",
+}
 
 
 def names() -> list[str]:
-    return sorted(p.stem for p in FOLDER.glob("*.sql"))
+    """Jobs with a statement; files starting with '_' are shared inputs, not jobs."""
+    return sorted(p.stem for p in FOLDER.glob("*.sql") if not p.stem.startswith("_"))
 
 
 def statement(name: str) -> str:

@@ -20,6 +20,7 @@ ALIASES = {
     "device_schedule": "sched",
     "tax_in_backout": "backout",
     "_line_rates": "lr",
+    "conform_device_exports": "exports",
 }
 
 

@@ -21,6 +21,8 @@ ALIASES = {
     "tax_in_backout": "backout",
     "_line_rates": "lr",
     "conform_device_exports": "exports",
+    "sheet_resolve": "sheets_chosen",
+    "_sheet_rows": "sheet_rows",
 }
 
 

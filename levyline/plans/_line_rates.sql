@@ -1,7 +1,7 @@
 -- input: component_fact
 -- Rate rows in force for each fact line; lines where one component has two rates get none.
 WITH rr AS (
-  SELECT DISTINCT trim(jurisdiction_code, E' \t\n\r ') AS code, lower(trim(component, E' \t\n\r ')) AS comp,
+  SELECT DISTINCT trim(jurisdiction_code, E' \t\n\r' || chr(160)) AS code, lower(trim(component, E' \t\n\r' || chr(160))) AS comp,
          CAST(rate AS DECIMAL(9,6)) AS rate, rate_effective_from AS lo, rate_effective_to AS hi
   FROM jurisdiction_rates
 ),

@@ -1,6 +1,6 @@
 -- input: conform_order_lines
 WITH cat AS (
-  SELECT nullif(trim(sku, E' \t\n\r '), '') AS sku, bool_or(nullif(trim(gtin, E' \t\n\r '), '') IS NOT NULL) AS has_gtin
+  SELECT nullif(trim(sku, E' \t\n\r' || chr(160)), '') AS sku, bool_or(nullif(trim(gtin, E' \t\n\r' || chr(160)), '') IS NOT NULL) AS has_gtin
   FROM product_catalog GROUP BY 1
 )
 SELECT l.sku, 'EXCEPTION_PENDING' AS status, count(*) AS lines, CAST(sum(l.amount) AS DECIMAL(18,2)) AS sales,

@@ -6,23 +6,23 @@ WITH raw AS (
 ),
 lines AS (
   SELECT source_file, row_no,
-    CASE WHEN regexp_full_match(trim(txn_date, E' \t\n\r '), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
-           THEN try_strptime(trim(txn_date, E' \t\n\r '), '%Y-%m-%d')::DATE
-         WHEN regexp_full_match(trim(txn_date, E' \t\n\r '), '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
-           THEN try_strptime(trim(txn_date, E' \t\n\r '), '%Y-%m-%d %H:%M:%S')::DATE
-         WHEN regexp_full_match(trim(txn_date, E' \t\n\r '), '[0-9]{2}/[0-9]{2}/[0-9]{4}')
-           THEN try_strptime(trim(txn_date, E' \t\n\r '), '%m/%d/%Y')::DATE
+    CASE WHEN regexp_full_match(trim(txn_date, E' \t\n\r' || chr(160)), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+           THEN try_strptime(trim(txn_date, E' \t\n\r' || chr(160)), '%Y-%m-%d')::DATE
+         WHEN regexp_full_match(trim(txn_date, E' \t\n\r' || chr(160)), '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+           THEN try_strptime(trim(txn_date, E' \t\n\r' || chr(160)), '%Y-%m-%d %H:%M:%S')::DATE
+         WHEN regexp_full_match(trim(txn_date, E' \t\n\r' || chr(160)), '[0-9]{2}/[0-9]{2}/[0-9]{4}')
+           THEN try_strptime(trim(txn_date, E' \t\n\r' || chr(160)), '%m/%d/%Y')::DATE
     END AS txn_date,
-    nullif(trim(device_number, E' \t\n\r '), '') AS device_id,
-    nullif(trim(sku, E' \t\n\r '), '') AS sku,
-    CASE WHEN regexp_full_match(trim(net_sales, E' \t\n\r '), '-?[0-9]+(\.[0-9]{1,2})?')
-         THEN CAST(trim(net_sales, E' \t\n\r ') AS DECIMAL(18,2)) ELSE CAST(0 AS DECIMAL(18,2)) END AS amount
+    nullif(trim(device_number, E' \t\n\r' || chr(160)), '') AS device_id,
+    nullif(trim(sku, E' \t\n\r' || chr(160)), '') AS sku,
+    CASE WHEN regexp_full_match(trim(net_sales, E' \t\n\r' || chr(160)), '-?[0-9]+(\.[0-9]{1,2})?')
+         THEN CAST(trim(net_sales, E' \t\n\r' || chr(160)) AS DECIMAL(18,2)) ELSE CAST(0 AS DECIMAL(18,2)) END AS amount
   FROM raw
-  WHERE upper(trim(txn_status, E' \t\n\r ')) IN ('PAID', 'APPROVED', 'SUCCESSFUL CHARGE')
+  WHERE upper(trim(txn_status, E' \t\n\r' || chr(160))) IN ('PAID', 'APPROVED', 'SUCCESSFUL CHARGE')
 ),
 tc AS (
-  SELECT DISTINCT nullif(trim(sku, E' \t\n\r '), '') AS sku,
-         nullif(trim(class, E' \t\n\r '), '') AS class, assumed_taxability AS label
+  SELECT DISTINCT nullif(trim(sku, E' \t\n\r' || chr(160)), '') AS sku,
+         nullif(trim(class, E' \t\n\r' || chr(160)), '') AS class, assumed_taxability AS label
   FROM sku_tax_class
 ),
 tc1 AS (
@@ -31,8 +31,8 @@ tc1 AS (
   FROM tc WHERE sku IS NOT NULL GROUP BY sku
 ),
 mm AS (
-  SELECT DISTINCT nullif(trim(device_id, E' \t\n\r '), '') AS device_id,
-         nullif(trim(jurisdiction_code, E' \t\n\r '), '') AS code,
+  SELECT DISTINCT nullif(trim(device_id, E' \t\n\r' || chr(160)), '') AS device_id,
+         nullif(trim(jurisdiction_code, E' \t\n\r' || chr(160)), '') AS code,
          coalesce(effective_from, DATE '0001-01-01') AS lo, coalesce(effective_to, DATE '9999-12-31') AS hi
   FROM machine_map
 ),
@@ -50,8 +50,8 @@ base AS (
   FROM lines l LEFT JOIN tc1 t ON t.sku = l.sku LEFT JOIN lj j USING (source_file, row_no)
 ),
 rr AS (
-  SELECT DISTINCT trim(jurisdiction_code, E' \t\n\r ') AS code,
-         lower(trim(component, E' \t\n\r ')) AS comp, rate, rate_effective_from AS lo, rate_effective_to AS hi
+  SELECT DISTINCT trim(jurisdiction_code, E' \t\n\r' || chr(160)) AS code,
+         lower(trim(component, E' \t\n\r' || chr(160))) AS comp, rate, rate_effective_from AS lo, rate_effective_to AS hi
   FROM jurisdiction_rates
 ),
 lr AS (

@@ -1,9 +1,9 @@
 -- Typed vendor export lines, one per (source_file, row_no).
 WITH raw AS (SELECT DISTINCT ON (source_file, row_no) * FROM device_exports),
 t AS (
-  SELECT *, trim(timestamp, E' \t\n\r ') AS ts_text,
-    trim(extended_price, E' \t\n\r ') AS ext_t, trim(unit_price, E' \t\n\r ') AS unit_t,
-    trim(discount, E' \t\n\r ') AS disc_t, trim(qty, E' \t\n\r ') AS qty_t, trim(tax_collected, E' \t\n\r ') AS tax_t
+  SELECT *, trim(timestamp, E' \t\n\r' || chr(160)) AS ts_text,
+    trim(extended_price, E' \t\n\r' || chr(160)) AS ext_t, trim(unit_price, E' \t\n\r' || chr(160)) AS unit_t,
+    trim(discount, E' \t\n\r' || chr(160)) AS disc_t, trim(qty, E' \t\n\r' || chr(160)) AS qty_t, trim(tax_collected, E' \t\n\r' || chr(160)) AS tax_t
   FROM raw
 ),
 v AS (
@@ -27,16 +27,16 @@ g AS (
   FROM v
 )
 SELECT source_file, row_no,
-  nullif(trim(device_id, E' \t\n\r '), '') AS device_id,
-  nullif(trim(sku, E' \t\n\r '), '') AS sku,
-  nullif(trim(gtin, E' \t\n\r '), '') AS gtin,
+  nullif(trim(device_id, E' \t\n\r' || chr(160)), '') AS device_id,
+  nullif(trim(sku, E' \t\n\r' || chr(160)), '') AS sku,
+  nullif(trim(gtin, E' \t\n\r' || chr(160)), '') AS gtin,
   sale_ts,
   coalesce(CAST(timezone('America/Denver', timezone('UTC', sale_ts)) AS DATE),
-           CASE WHEN regexp_full_match(trim(order_date, E' \t\n\r '), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
-                THEN try_strptime(trim(order_date, E' \t\n\r '), '%Y-%m-%d')::DATE END) AS local_date,
+           CASE WHEN regexp_full_match(trim(order_date, E' \t\n\r' || chr(160)), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                THEN try_strptime(trim(order_date, E' \t\n\r' || chr(160)), '%Y-%m-%d')::DATE END) AS local_date,
   q AS qty,
   coalesce(gross_or_null, CAST(0 AS DECIMAL(18,2))) AS gross,
   tax AS tax_collected,
-  upper(nullif(trim(class_label_raw, E' \t\n\r '), '')) AS class_label,
+  upper(nullif(trim(class_label_raw, E' \t\n\r' || chr(160)), '')) AS class_label,
   gross_or_null IS NULL AND bad_text AS bad_amount
 FROM g

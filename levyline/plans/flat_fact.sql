@@ -1,6 +1,6 @@
 -- input: conform_order_lines
 WITH tc AS (
-  SELECT DISTINCT nullif(trim(sku, E' \t\n\r '), '') AS sku, nullif(trim(class, E' \t\n\r '), '') AS class,
+  SELECT DISTINCT nullif(trim(sku, E' \t\n\r' || chr(160)), '') AS sku, nullif(trim(class, E' \t\n\r' || chr(160)), '') AS class,
          assumed_taxability AS label
   FROM sku_tax_class
 ),
@@ -9,7 +9,7 @@ tc1 AS (
   FROM tc WHERE sku IS NOT NULL GROUP BY sku
 ),
 open_rows AS (
-  SELECT DISTINCT nullif(trim(device_id, E' \t\n\r '), '') AS device_id, nullif(trim(jurisdiction_code, E' \t\n\r '), '') AS code
+  SELECT DISTINCT nullif(trim(device_id, E' \t\n\r' || chr(160)), '') AS device_id, nullif(trim(jurisdiction_code, E' \t\n\r' || chr(160)), '') AS code
   FROM machine_map WHERE effective_to IS NULL
 ),
 dev AS (
@@ -17,7 +17,7 @@ dev AS (
   FROM open_rows WHERE device_id IS NOT NULL GROUP BY device_id
 ),
 rr AS (
-  SELECT DISTINCT trim(jurisdiction_code, E' \t\n\r ') AS code, lower(trim(component, E' \t\n\r ')) AS comp, rate,
+  SELECT DISTINCT trim(jurisdiction_code, E' \t\n\r' || chr(160)) AS code, lower(trim(component, E' \t\n\r' || chr(160))) AS comp, rate,
          rate_effective_from, rate_effective_to
   FROM jurisdiction_rates WHERE rate_effective_from <= DATE '2025-12-31' AND rate_effective_to >= DATE '2025-12-31'
 ),

@@ -1,6 +1,6 @@
 -- Rates in force on 2025-12-31 per jurisdiction.
 WITH r AS (
-  SELECT DISTINCT trim(jurisdiction_code, E' \t\n\r ') AS jurisdiction_code, lower(trim(component, E' \t\n\r ')) AS comp,
+  SELECT DISTINCT trim(jurisdiction_code, E' \t\n\r' || chr(160)) AS jurisdiction_code, lower(trim(component, E' \t\n\r' || chr(160))) AS comp,
     CAST(rate AS DECIMAL(9,6)) AS rate, rate_effective_from, rate_effective_to
   FROM jurisdiction_rates
   WHERE rate_effective_from <= DATE '2025-12-31' AND rate_effective_to >= DATE '2025-12-31'

@@ -1,8 +1,8 @@
 -- Rate segments per jurisdiction from the valid, de-duplicated rate rows.
 WITH r AS (
-  SELECT DISTINCT nullif(trim(jurisdiction_code, E' \t\n\r '), '') AS code,
-    CASE WHEN lower(trim(component, E' \t\n\r ')) = 'rtd' THEN 'RTD'
-         ELSE upper(substr(trim(component, E' \t\n\r '), 1, 1)) || lower(substr(trim(component, E' \t\n\r '), 2)) END AS component,
+  SELECT DISTINCT nullif(trim(jurisdiction_code, E' \t\n\r' || chr(160)), '') AS code,
+    CASE WHEN lower(trim(component, E' \t\n\r' || chr(160))) = 'rtd' THEN 'RTD'
+         ELSE upper(substr(trim(component, E' \t\n\r' || chr(160)), 1, 1)) || lower(substr(trim(component, E' \t\n\r' || chr(160)), 2)) END AS component,
     CAST(rate AS DECIMAL(9,6)) AS rate, rate_effective_from AS lo, rate_effective_to AS hi
   FROM jurisdiction_rates
   WHERE rate_effective_from IS NOT NULL AND rate_effective_to IS NOT NULL AND rate_effective_from <= rate_effective_to

@@ -23,6 +23,7 @@ ALIASES = {
     "conform_device_exports": "exports",
     "sheet_resolve": "sheets_chosen",
     "_sheet_rows": "sheet_rows",
+    "taxability_map": "tmap",
 }
 
 

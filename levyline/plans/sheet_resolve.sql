@@ -8,8 +8,8 @@ cand(logical_table, cand_no, name, pattern) AS (VALUES
 hits AS (
   SELECT s.file_name, c.logical_table, s.sheet_name, s.sheet_no, c.cand_no,
     CASE WHEN s.sheet_name = c.name THEN 1
-         WHEN lower(trim(s.sheet_name, E' \t\n\r ')) = lower(c.name) THEN 2
-         WHEN regexp_full_match(trim(s.sheet_name, E' \t\n\r '), c.pattern) THEN 3 END AS tier
+         WHEN lower(trim(s.sheet_name, E' \t\n\r' || chr(160))) = lower(c.name) THEN 2
+         WHEN regexp_full_match(trim(s.sheet_name, E' \t\n\r' || chr(160)), c.pattern) THEN 3 END AS tier
   FROM sheets s CROSS JOIN cand c
 ),
 ranked AS (

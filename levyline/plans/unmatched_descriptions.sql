@@ -1,7 +1,7 @@
 -- input: component_fact, conform_order_lines
 WITH g AS (
-  SELECT nullif(trim(sku, E' \t\n\r '), '') AS sku FROM product_catalog
-  WHERE nullif(trim(gtin, E' \t\n\r '), '') IS NOT NULL GROUP BY 1
+  SELECT nullif(trim(sku, E' \t\n\r' || chr(160)), '') AS sku FROM product_catalog
+  WHERE nullif(trim(gtin, E' \t\n\r' || chr(160)), '') IS NOT NULL GROUP BY 1
 ),
 f AS (
   SELECT fact.*, l.bad_amount, l.description, g.sku IS NULL AS no_gtin
@@ -15,6 +15,6 @@ r AS (
   UNION ALL SELECT description, amount, 'no_rate' FROM f WHERE no_rate
   UNION ALL SELECT description, amount, 'no_gtin' FROM f WHERE no_gtin
 )
-SELECT upper(trim(description, E' \t\n\r ')) AS description, reason, count(*) AS lines,
+SELECT upper(trim(description, E' \t\n\r' || chr(160))) AS description, reason, count(*) AS lines,
   CAST(sum(amount) AS DECIMAL(18,2)) AS sales, reason <> 'no_gtin' AS critical
 FROM r GROUP BY 1, 2

@@ -1,6 +1,6 @@
 -- input: conform_device_exports
 WITH tc AS (
-  SELECT DISTINCT nullif(trim(sku, E' \t\n\r '), '') AS sku, nullif(trim(class, E' \t\n\r '), '') AS class,
+  SELECT DISTINCT nullif(trim(sku, E' \t\n\r' || chr(160)), '') AS sku, nullif(trim(class, E' \t\n\r' || chr(160)), '') AS class,
          assumed_taxability AS label
   FROM sku_tax_class
 ),

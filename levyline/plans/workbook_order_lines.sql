@@ -5,12 +5,12 @@ WITH b AS (
          CASE WHEN list_position(header, 'txn_date') IS NULL OR list_position(header, 'txn_date') = 0 THEN
            coalesce(cells[nullif(list_position(header, 'timestamp'), 0)],
                     CASE WHEN coalesce(list_position(header, 'timestamp'), 0) = 0 THEN cells[nullif(list_position(header, 'date'), 0)] END)
-         END), E' \t\n\r ') AS d,
+         END), E' \t\n\r' || chr(160)) AS d,
     nullif(trim(CASE WHEN coalesce(list_position(header, 'device_number'), 0) > 0 THEN cells[list_position(header, 'device_number')]
-                     ELSE cells[nullif(list_position(header, 'device'), 0)] END, E' \t\n\r '), '') AS device_id,
-    nullif(trim(cells[nullif(list_position(header, 'sku'), 0)], E' \t\n\r '), '') AS sku,
-    trim(cells[nullif(list_position(header, 'net_sales'), 0)], E' \t\n\r ') AS a,
-    upper(trim(cells[nullif(list_position(header, 'txn_status'), 0)], E' \t\n\r ')) AS st
+                     ELSE cells[nullif(list_position(header, 'device'), 0)] END, E' \t\n\r' || chr(160)), '') AS device_id,
+    nullif(trim(cells[nullif(list_position(header, 'sku'), 0)], E' \t\n\r' || chr(160)), '') AS sku,
+    trim(cells[nullif(list_position(header, 'net_sales'), 0)], E' \t\n\r' || chr(160)) AS a,
+    upper(trim(cells[nullif(list_position(header, 'txn_status'), 0)], E' \t\n\r' || chr(160))) AS st
   FROM sheet_rows WHERE logical_table = 'orders'
 ),
 t AS (

@@ -1,11 +1,11 @@
 -- input: _sheet_rows
 WITH b AS (
   SELECT file_name, row_no,
-    nullif(trim(cells[nullif(list_position(header, 'jurisdiction_code'), 0)], E' \t\n\r '), '') AS jurisdiction_code,
-    nullif(trim(cells[nullif(list_position(header, 'component'), 0)], E' \t\n\r '), '') AS component,
-    trim(cells[nullif(list_position(header, 'rate'), 0)], E' \t\n\r ') AS rate_t,
-    trim(cells[nullif(list_position(header, 'rate_effective_from'), 0)], E' \t\n\r ') AS from_t,
-    trim(cells[nullif(list_position(header, 'rate_effective_to'), 0)], E' \t\n\r ') AS to_t
+    nullif(trim(cells[nullif(list_position(header, 'jurisdiction_code'), 0)], E' \t\n\r' || chr(160)), '') AS jurisdiction_code,
+    nullif(trim(cells[nullif(list_position(header, 'component'), 0)], E' \t\n\r' || chr(160)), '') AS component,
+    trim(cells[nullif(list_position(header, 'rate'), 0)], E' \t\n\r' || chr(160)) AS rate_t,
+    trim(cells[nullif(list_position(header, 'rate_effective_from'), 0)], E' \t\n\r' || chr(160)) AS from_t,
+    trim(cells[nullif(list_position(header, 'rate_effective_to'), 0)], E' \t\n\r' || chr(160)) AS to_t
   FROM sheet_rows WHERE logical_table = 'rates'
 )
 SELECT file_name AS source_file, CAST(row_no AS INTEGER) AS row_no, jurisdiction_code, component,

@@ -24,6 +24,7 @@ ALIASES = {
     "sheet_resolve": "sheets_chosen",
     "_sheet_rows": "sheet_rows",
     "taxability_map": "tmap",
+    "_retax": "rr",
 }
 
 

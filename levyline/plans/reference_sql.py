@@ -25,6 +25,7 @@ ALIASES = {
     "_sheet_rows": "sheet_rows",
     "taxability_map": "tmap",
     "_retax": "rr",
+    "audit_fact": "audit",
 }
 
 

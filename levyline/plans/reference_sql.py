@@ -26,6 +26,9 @@ ALIASES = {
     "taxability_map": "tmap",
     "_retax": "rr",
     "audit_fact": "audit",
+    "unmatched_descriptions": "unmatched",
+    "product_rule_match": "prm",
+    "workbook_rates": "wrates",
 }
 
 

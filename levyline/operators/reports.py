@@ -206,3 +206,19 @@ def flat_summary(flat: DataFrame) -> DataFrame:
 
 def as_of_day(d: dt.date | str) -> dt.date:
     return d if isinstance(d, dt.date) else dt.date.fromisoformat(d)
+
+
+def pivot_components(long: DataFrame) -> DataFrame:
+    """Fold the long form (one row per line and component) back to one row per line.
+
+    One ``tax4_<component>`` column per known component (0 when absent) and
+    ``tax_total`` rounded half-even to cents. The pivot values are listed, so
+    Spark plans a single aggregation without a first pass to find them.
+    """
+    names = [COMPONENT_NAMES[c] for c in COMPONENTS]
+    wide = long.groupBy("source_file", "row_no").pivot("component", names).agg(F.sum("component_tax"))
+    four = {c: F.coalesce(F.col(COMPONENT_NAMES[c]), F.lit(0)).cast("decimal(18,4)") for c in COMPONENTS}
+    total = sum(four.values(), F.lit(0).cast("decimal(18,4)"))
+    return wide.select(
+        "source_file", "row_no", *[four[c].alias(f"tax4_{c}") for c in COMPONENTS], numbers.money(total).alias("tax_total")
+    )

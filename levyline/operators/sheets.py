@@ -199,3 +199,32 @@ def policy_drift(tmap: DataFrame, old: str, new: str) -> DataFrame:
         F.coalesce("o_key", "n_key").alias("class_category"), change.alias("change"),
         "old_taxability", "new_taxability", "old_rule_code", "new_rule_code",
     ).filter(F.col("change").isNotNull())
+
+
+def map_by_class(tmap: DataFrame, version: str | None = None) -> DataFrame:
+    """Taxability and rule code per class key of the map (the part of class_category before '/').
+
+    A key whose rows disagree on (taxability, rule code) gets nulls and
+    ``conflicting`` true; ``version`` limits the map to one policy version.
+    """
+    rows = tmap.filter(F.col("class_category").isNotNull())
+    if version is not None:
+        rows = rows.filter(F.col("tax_class_version") == version)
+    keyed = rows.select(
+        text.clean_or_null(F.split(F.col("class_category"), "/").getItem(0)).alias("map_class"),
+        "assumed_taxability", "rule_code",
+    ).distinct()
+    grouped = keyed.groupBy("map_class").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("assumed_taxability").alias("_t"), F.min("rule_code").alias("_r")
+    )
+    single = F.col("_n") == 1
+    return grouped.select(
+        "map_class", F.when(single, F.col("_t")).alias("map_taxability"), F.when(single, F.col("_r")).alias("map_rule_code"),
+        (~single).alias("map_conflicting"),
+    )
+
+
+def attach_taxability_map(lines: DataFrame, by_class: DataFrame, class_column: str = "class") -> DataFrame:
+    """Left-join lines to the map's taxability and rule code by their class, ignoring case and padding."""
+    key = F.upper(text.clean_or_null(F.col(class_column)))
+    return lines.join(by_class, key == F.col("map_class"), "left").drop("map_class")

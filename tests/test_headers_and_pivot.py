@@ -31,3 +31,36 @@ def test_pivot_of_long_form_gives_the_fact_taxes(spark, sf01):
     fact = facts.component_fact(spark, sf01).filter("NOT no_rate AND NOT no_jurisdiction")
     want = fact.select("source_file", "row_no", "tax_total")
     assert spark_rows(folded.select("source_file", "row_no", "tax_total")) == spark_rows(want)
+
+
+def test_jurisdiction_column_takes_the_leftmost_spelling(spark):
+    df = spark.createDataFrame([("x", "J1", "J2")], ["device", "Jurisdiction", "Jurisdiction_Code"])
+    out = headers.resolve_jurisdiction_column(df)
+    assert out.columns == ["jurisdiction_code", "device"] and out.collect()[0].jurisdiction_code == "J1"
+    none = headers.resolve_jurisdiction_column(spark.createDataFrame([("x",)], ["device"]))
+    assert none.collect()[0].jurisdiction_code is None
+
+
+def test_trim_text_columns_only_touches_named_columns(spark):
+    df = spark.createDataFrame([(" a\t", " b ", None)], "Class string, Other string, `Rule Code` string")
+    row = headers.trim_text_columns(df, ["Class", "Rule Code", "Absent"]).collect()[0]
+    assert (row["Class"], row["Other"], row["Rule Code"]) == ("a", " b ", None)
+
+
+def test_lines_join_the_map_by_class(spark):
+    from levyline.operators import sheets
+
+    # A made-up taxability map: one agreed key, one conflicting key.
+    tmap = spark.createDataFrame(
+        [("CANDY/CANDY", "Local Only", "FLOUR", None, "v3", "f", "s"),
+         ("WATER/BEVERAGE", "Exempt", "WATER", None, "v3", "f", "s"),
+         ("WATER", "Taxable", "WATER", None, "v4", "f", "s")],
+        "class_category string, assumed_taxability string, rule_code string, class_notes string, "
+        "tax_class_version string, source_file string, source_sheet string",
+    )
+    lines = spark.createDataFrame([(1, " candy "), (2, "Water"), (3, None)], "id int, class string")
+    got = {r.id: (r.map_taxability, r.map_rule_code) for r in
+           sheets.attach_taxability_map(lines, sheets.map_by_class(tmap)).collect()}
+    assert got == {1: ("Local Only", "FLOUR"), 2: (None, None), 3: (None, None)}
+    v3 = {r.id: r.map_taxability for r in sheets.attach_taxability_map(lines, sheets.map_by_class(tmap, "v3")).collect()}
+    assert v3[2] == "Exempt"

@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DecimalType
 
 from levyline.functions import numbers, text
-from levyline.functions.taxability import classify_label
 
 OPEN_FROM = dt.date(1, 1, 1)
 OPEN_TO = dt.date(9999, 12, 31)
@@ -272,10 +271,6 @@ def catalog_gtins(product_catalog: DataFrame) -> DataFrame:
     )
 
 
-def taxability_of(label: Column) -> Column:
-    return classify_label(label)
-
-
 def moved_devices(schedule: DataFrame) -> DataFrame:
     """Devices placed in more than one distinct jurisdiction, with their latest placement's code.
 

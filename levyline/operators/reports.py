@@ -8,7 +8,6 @@ however many rate components it has.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -204,10 +203,6 @@ def flat_summary(flat: DataFrame) -> DataFrame:
     )
 
 
-def as_of_day(d: dt.date | str) -> dt.date:
-    return d if isinstance(d, dt.date) else dt.date.fromisoformat(d)
-
-
 def pivot_components(long: DataFrame) -> DataFrame:
     """Fold the long form (one row per line and component) back to one row per line.
 

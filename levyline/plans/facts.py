@@ -8,7 +8,6 @@ it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from levyline.operators import conform, dimensions as dims, fact, reports
 from levyline.settings import DEFAULT, TaxSettings
@@ -64,14 +63,3 @@ def flat_fact(spark: SparkSession, tables_dir: str, settings: TaxSettings = DEFA
         dims.rate_card(tables.jurisdiction_rates(), settings.flat_as_of),
         settings.state_rate,
     )
-
-
-def fact_with_qty(tables: TableFolder, settings: TaxSettings = DEFAULT) -> DataFrame:
-    """The wide fact; paid lines carry their quantity and description through the joins."""
-    return order_tax_lines(tables, settings)
-
-
-def with_period(df: DataFrame, column: str, frequency: str) -> DataFrame:
-    from levyline.functions import dates
-
-    return df.withColumn("filing_period", dates.filing_period(F.col(column), frequency))

@@ -79,6 +79,18 @@ def local_date(utc_ntz: Column, time_zone: str) -> Column:
     return F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(time_zone), utc_ntz))
 
 
+def local_sale_date(wall_clock: Column, from_tz: str | None, to_tz: str) -> Column:
+    """Sale date in the business zone ``to_tz``.
+
+    A wall-clock timestamp recorded in ``from_tz`` is moved to ``to_tz``
+    before its date is taken; with ``from_tz`` None the time is already
+    local and only its date is taken.
+    """
+    if from_tz is None:
+        return F.to_date(wall_clock)
+    return F.to_date(F.convert_timezone(F.lit(from_tz), F.lit(to_tz), wall_clock.cast("timestamp_ntz")))
+
+
 def serial_or_iso_date(c: Column | str) -> Column:
     """Workbook date cell: a digit-only day serial from 1899-12-30, or ``yyyy-MM-dd`` text."""
     text = clean(col_of(c).cast("string"))

@@ -347,3 +347,25 @@ def catalog_gaps(paid: DataFrame, gtins: DataFrame) -> DataFrame:
         "sku", F.lit("EXCEPTION_PENDING").alias("status"), "lines", "sales",
         F.coalesce(F.col("in_catalog"), F.lit(False)).alias("in_catalog"),
     )
+
+
+def parity_against_filed(computed: DataFrame, filed: DataFrame, tolerance) -> DataFrame:
+    """Computed tax per (filing_period, jurisdiction_code) against filed totals, within ``tolerance``.
+
+    ``computed`` holds ``tax_due`` and ``filed`` holds ``tax_filed`` per
+    period and jurisdiction; a group on one side only compares with 0.
+    """
+    c = computed.groupBy(F.col("filing_period").alias("c_p"), F.col("jurisdiction_code").alias("c_j")).agg(
+        F.sum("tax_due").alias("computed")
+    )
+    f = filed.groupBy(F.col("filing_period").alias("f_p"), F.col("jurisdiction_code").alias("f_j")).agg(
+        F.sum("tax_filed").alias("filed")
+    )
+    both = c.join(f, F.col("c_p").eqNullSafe(F.col("f_p")) & F.col("c_j").eqNullSafe(F.col("f_j")), "full_outer")
+    delta = (F.coalesce("filed", F.lit(0)) - F.coalesce("computed", F.lit(0))).cast(numbers.MONEY)
+    return both.select(
+        F.coalesce("c_p", "f_p").alias("filing_period"), F.coalesce("c_j", "f_j").alias("jurisdiction_code"),
+        F.coalesce("computed", F.lit(0)).cast(numbers.MONEY).alias("computed"),
+        F.coalesce("filed", F.lit(0)).cast(numbers.MONEY).alias("filed"),
+        delta.alias("delta"), (F.abs(delta) <= F.lit(tolerance)).alias("within"),
+    )

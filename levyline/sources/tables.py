@@ -72,3 +72,18 @@ class TableFolder:
 
     def landed_files(self) -> DataFrame:
         return self.read(LANDED_FILES)
+
+
+def read_any(spark: SparkSession, path: str) -> DataFrame:
+    """Read one input by its suffix: Parquet, CSV with a header (all text) or ``.xlsx`` cell rows.
+
+    A missing path fails the read instead of yielding an empty table.
+    """
+    lower = path.lower().rstrip("/")
+    if lower.endswith(".csv"):
+        return spark.read.option("header", "true").option("enforceSchema", "false").csv(path)
+    if lower.endswith(".xlsx"):
+        from levyline.sources.workbook import read_workbooks
+
+        return read_workbooks(spark, path, glob="*.xlsx", recursive=False)
+    return spark.read.parquet(path)

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from levyline.llm.common import read_table
-from levyline.llm.shingles import BLANKS, PUNCTUATION, shingles, word_hashes
+from levyline.llm.shingles import BLANKS, PUNCTUATION, among, shingles, word_hashes
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -102,7 +102,7 @@ class BenchmarkIndex:
             return []
         runs = shingles(words, WORDS)
         hits = np.flatnonzero(self._maybe[runs >> np.uint64(44)])
-        hits = hits[np.isin(runs[hits], self._known)]
+        hits = hits[among(runs[hits], self._known)]
         if not len(hits):
             return []
         held = np.zeros(len(runs) + 1, np.int64)

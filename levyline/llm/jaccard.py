@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from levyline.llm.common import read_table, stored
-from levyline.llm.shingles import mix, shingles, word_hashes
+from levyline.llm.shingles import among, mix, shingles, word_hashes
 
 WORDS = 3
 PERCENT = 90
@@ -123,12 +123,6 @@ def _clusters(representatives: DataFrame) -> DataFrame:
     return stored(placed.join(leaders, "cluster").select("doc_id", "cluster", "leader", "size"), "links")
 
 
-def _overlap(tokens: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """Which of ``tokens`` are in ``other``, sorted."""
-    places = np.minimum(np.searchsorted(other, tokens), len(other) - 1)
-    return other[places] == tokens
-
-
 def group_links(members: pd.DataFrame, queries: pd.DataFrame, percent: int) -> list[tuple[int, int]]:
     """Links of queries to members (doc_id, label, tokens) as a spanning forest: (document, root).
 
@@ -148,9 +142,9 @@ def group_links(members: pd.DataFrame, queries: pd.DataFrame, percent: int) -> l
 
     for doc, cell in zip(queries["doc_id"], queries["tokens"]):
         tokens = np.frombuffer(cell, np.uint64)
-        if 100 * int(_overlap(tokens, union).sum()) < percent * len(tokens):
+        if 100 * int(among(tokens, union).sum()) < percent * len(tokens):
             continue
-        shared = np.add.reduceat(_overlap(every, tokens).astype(np.int64), starts)
+        shared = np.add.reduceat(among(every, tokens).astype(np.int64), starts)
         for label in set(labels[linked(shared, sizes, len(tokens), percent)].tolist()):
             a, b = sorted((find(int(doc)), find(int(label))))
             root[b] = a
@@ -167,7 +161,7 @@ def _links(docs: DataFrame, clusters: DataFrame, words: int, percent: int) -> Da
 
     def shared(one: pa.Array, other: pa.Array) -> pa.Array:
         pairs = ((np.frombuffer(a.as_py(), np.uint64), np.frombuffer(b.as_py(), np.uint64)) for a, b in zip(one, other))
-        return pa.array([bool(linked(int(_overlap(a, b).sum()), len(a), len(b), percent)) for a, b in pairs], pa.bool_())
+        return pa.array([bool(linked(int(among(a, b).sum()), len(a), len(b), percent)) for a, b in pairs], pa.bool_())
 
     def open_groups(key: tuple, members: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame(group_links(members, queries, percent), columns=["a", "b"])

@@ -82,5 +82,10 @@ def shingles(words: np.ndarray, size: int) -> np.ndarray:
     size = min(size, len(words))
     runs = np.full(len(words) - size + 1, np.uint64(size))
     for i in range(size):
-        runs = mix(runs * _MULTIPLIER + words[i : i + len(runs)])
-    return runs
+        runs = runs * _MULTIPLIER + words[i : i + len(runs)]
+    return mix(runs)
+
+
+def among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which of ``values`` are in ``known``, which is sorted and not empty."""
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values

@@ -24,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from levyline.llm.common import read_table, stored
@@ -45,16 +45,19 @@ def set_parts(tokens: np.ndarray, percent: int) -> np.ndarray:
 
     Sizes fall into classes a factor of the threshold apart, so linked sets
     are in the same class or in neighbouring ones; each set is cut for both.
+    Linked sets differ in at most ``most`` tokens and so in as many parts. A
+    set with more filled parts than that needs no empty ones to be found.
     """
     step, found = math.log(100 / percent), []
     own = int(math.log(len(tokens)) / step)
     for size_class in (own, own + 1):
-        largest = math.exp((size_class + 1) * step)
-        parts = int(2 * largest * (100 - percent) / (100 + percent) + 1e-9) + 1
-        if parts > 1:
-            sums = np.zeros(parts, np.uint64)
-            np.add.at(sums, (tokens >> np.uint64(20)) % np.uint64(parts), mix(tokens))
-            found.append(mix(mix(sums) + np.arange(parts, dtype=np.uint64) * np.uint64(1_000_003) + np.uint64(size_class << 40)))
+        most = int(2 * math.exp((size_class + 1) * step) * (100 - percent) / (100 + percent) + 1e-9)
+        if most:
+            sums = np.zeros(2 + most + most // 10, np.uint64)
+            np.add.at(sums, (tokens >> np.uint64(20)) % np.uint64(len(sums)), mix(tokens))
+            parts = mix(mix(sums) + np.arange(len(sums), dtype=np.uint64) * np.uint64(1_000_003) + np.uint64(size_class << 40))
+            filled = sums != 0
+            found.append(parts[filled] if filled.sum() > most else parts)
     return np.concatenate(found) if found else np.empty(0, np.uint64)
 
 
@@ -112,8 +115,9 @@ def _clusters(representatives: DataFrame) -> DataFrame:
     The leader is the document that shares the most parts.
     """
     parts = representatives.select("doc_id", F.explode("parts").alias("part"))
-    shared = parts.groupBy("part").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub < last")
-    near = stored(parts.join(shared.drop("last"), "part").groupBy("doc_id", "hub").agg(F.count(F.lit(1)).alias("shared")), "links")
+    same = Window.partitionBy("part")
+    shared = parts.withColumns({"hub": F.min("doc_id").over(same), "last": F.max("doc_id").over(same)}).where("hub < last")
+    near = stored(shared.groupBy("doc_id", "hub").agg(F.count(F.lit(1)).alias("shared")), "links")
     roots = connected(near.select(F.col("doc_id").alias("a"), F.col("hub").alias("b")))
     support = near.groupBy("doc_id").agg(F.sum("shared").alias("shared"))
     placed = support.join(roots, support.doc_id == roots.node, "left").select("doc_id", "shared", F.coalesce("root", "doc_id").alias("cluster"))

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from levyline.llm.common import read_table
+from levyline.llm.common import read_table, stored
 
 MIN_CHARS = 10
 FILTER_BITS = 28
@@ -146,8 +146,9 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFram
     Lines are compared without surrounding blanks and with A to Z in lower
     case. Lines shorter than ``min_chars`` characters always stay.
     """
-    suspects = suspected_lines(docs, min_chars)
+    suspects = stored(suspected_lines(docs, min_chars), "lines")
     first = suspects.groupBy("key").agg(F.min("doc_id").alias("_first"), F.max("doc_id").alias("_last")).where("_first < _last")
+    first = stored(first, "lines")
     later = suspects.join(first.drop("_last"), "key").where("doc_id > _first")
     dropped = later.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("key").alias("_keys"))
 

@@ -15,30 +15,20 @@ from pyspark.sql import functions as F
 from levyline.functions import dates, numbers, text
 from levyline.settings import DEFAULT, TaxSettings
 
-LINE_KEY = ["source_file", "row_no"]
-
-
-def distinct_lines(raw: DataFrame) -> DataFrame:
-    """One row per (source_file, row_no).
-
-    Rows sharing the key are byte-for-byte copies, so keeping any one is
-    exact. The shuffle is on the line key, which spreads evenly whatever the
-    skew of devices or SKUs.
-    """
-    return raw.dropDuplicates(LINE_KEY)
-
-
 def status_ok(status, settings: TaxSettings = DEFAULT):
     """True for a completed sale; null or unknown statuses are false."""
     return F.coalesce(F.upper(text.clean(status)).isin(*settings.paid_statuses), F.lit(False))
 
 
 def conform_order_lines(order_details: DataFrame, settings: TaxSettings = DEFAULT) -> DataFrame:
-    """Typed sale lines with parse flags, one per (source_file, row_no)."""
-    lines = distinct_lines(order_details)
+    """Typed sale lines with parse flags, one per (source_file, row_no).
+
+    Rows sharing that key are copies, so the typed lines are made distinct as
+    a whole, by hashing. A filter on the result applies before the shuffle.
+    """
     amount = numbers.read_money("net_sales")
     txn_date = dates.parse_sale_date("txn_date")
-    return lines.select(
+    return order_details.select(
         "source_file",
         "row_no",
         txn_date.alias("txn_date"),
@@ -52,7 +42,7 @@ def conform_order_lines(order_details: DataFrame, settings: TaxSettings = DEFAUL
         txn_date.isNull().alias("bad_date"),
         amount.isNull().alias("bad_amount"),
         dates.filing_period(txn_date, settings.filing_frequency).alias("filing_period"),
-    )
+    ).distinct()
 
 
 def paid_lines(conformed: DataFrame) -> DataFrame:
@@ -67,7 +57,6 @@ def conform_device_exports(device_exports: DataFrame, settings: TaxSettings = DE
     less discount (a blank discount is 0), else 0; ``bad_amount`` marks a 0
     that came from text that could not be read.
     """
-    lines = distinct_lines(device_exports)
     utc = dates.parse_utc_wallclock("timestamp")
     qty = numbers.read_qty("qty")
     unit_price = numbers.read_money("unit_price")
@@ -83,7 +72,7 @@ def conform_device_exports(device_exports: DataFrame, settings: TaxSettings = DE
         unreadable("extended_price", extended) | unreadable("qty", qty) | unreadable("unit_price", unit_price)
         | unreadable("discount", discount)
     )
-    return lines.select(
+    return device_exports.select(
         "source_file",
         "row_no",
         text.clean_or_null("device_id").alias("device_id"),
@@ -99,4 +88,4 @@ def conform_device_exports(device_exports: DataFrame, settings: TaxSettings = DE
         F.col("description"),
         F.col("device_name"),
         F.col("location_name"),
-    )
+    ).distinct()

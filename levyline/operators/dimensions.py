@@ -21,7 +21,6 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DecimalType
 
 from levyline.functions import numbers, text
 
@@ -34,10 +33,13 @@ def date_lit(d: dt.date) -> Column:
     return F.lit(d.isoformat()).cast("date")
 
 # Rate components that get a column of their own in the fact, by their
-# case-insensitive key.
+# case-insensitive key. Any other component is carried by name in ``other_rates``.
 COMPONENTS = ("state", "county", "city", "rtd", "special", "local")
 
 
+OTHER_RATES = "array<struct<component:string,component_key:string,rate:decimal(9,6)>>"
+
+
 def sku_classes(sku_tax_class: DataFrame) -> DataFrame:
     """Class and taxability label per trimmed SKU.
 
@@ -204,19 +206,20 @@ def rate_segments(jurisdiction_rates: DataFrame) -> DataFrame:
     Within a segment the rates are distinct (component, rate) pairs. When a
     component has two different rates in force, the segment has no usable
     rates (``has_rates`` false) and lines dated in it are flagged.
-    Components outside :data:`COMPONENTS` are kept in ``other_rates``.
+    Components outside :data:`COMPONENTS` are kept in ``other_rates``, each
+    with its name, key and rate.
     """
     pairs = rate_segment_rows(jurisdiction_rates).select(
-        "jurisdiction_code", "seg_from", "seg_to", "component_key", "rate"
+        "jurisdiction_code", "seg_from", "seg_to", "component", "component_key", "rate"
     ).distinct()
     per_component = pairs.groupBy("jurisdiction_code", "seg_from", "seg_to", "component_key").agg(
-        F.count(F.lit(1)).alias("n"), F.max("rate").alias("rate")
+        F.count_distinct("rate").alias("n"), F.max("rate").alias("rate"), F.min("component").alias("component")
     )
     known = F.col("component_key").isin(*COMPONENTS)
     aggs = [F.max(F.when(F.col("component_key") == c, F.col("rate"))).alias(f"rate_{c}") for c in COMPONENTS]
     grouped = per_component.groupBy("jurisdiction_code", "seg_from", "seg_to").agg(
         *aggs,
-        F.collect_list(F.when(~known, F.col("rate"))).alias("other_rates"),
+        F.sort_array(F.collect_list(F.when(~known, F.struct("component", "component_key", "rate")))).alias("other_rates"),
         F.max(F.col("n")).alias("max_n"),
     )
     ok = F.col("max_n") == 1
@@ -225,7 +228,7 @@ def rate_segments(jurisdiction_rates: DataFrame) -> DataFrame:
         "seg_from",
         "seg_to",
         *[F.when(ok, F.col(f"rate_{c}")).alias(f"rate_{c}") for c in COMPONENTS],
-        F.when(ok, F.col("other_rates")).otherwise(F.array().cast(ArrayType(DecimalType(9, 6)))).alias("other_rates"),
+        F.when(ok, F.col("other_rates")).otherwise(F.from_json(F.lit("[]"), OTHER_RATES)).alias("other_rates"),
         ok.alias("has_rates"),
     )
 

@@ -171,6 +171,8 @@ def _overlapping_pairs(valid: DataFrame) -> DataFrame:
         & (F.col("a_ord") < F.col("b_ord"))
         & (F.col("b_lo") <= F.col("a_hi"))
         & (F.col("a_lo") <= F.col("b_hi"))
+        & (F.col("a_lo") <= F.col("a_hi"))
+        & (F.col("b_lo") <= F.col("b_hi"))
     )
     return a.join(b, cond, "inner")
 
@@ -224,6 +226,8 @@ def device_map_audit(schedule: DataFrame) -> DataFrame:
         & (F.col("a_ord") < F.col("b_ord"))
         & (F.col("b_lo") <= F.col("a_hi"))
         & (F.col("a_lo") <= F.col("b_hi"))
+        & (F.col("a_lo") <= F.col("a_hi"))
+        & (F.col("b_lo") <= F.col("b_hi"))
     )
     codes = F.sort_array(F.array(F.coalesce("a_code", F.lit("")), F.coalesce("b_code", F.lit(""))))
     overlap = a.join(b, cond, "inner").select(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from levyline.functions import dates, numbers
 from levyline.functions.taxability import EXEMPT, LOCAL_ONLY
 from levyline.operators.dimensions import COMPONENTS
+from levyline.operators.tax import other_component_tax
 
 # Published component names of the fact's component columns.
 COMPONENT_NAMES = {"state": "State", "county": "County", "city": "City", "rtd": "RTD", "special": "Special", "local": "Local"}
@@ -61,21 +62,25 @@ def device_rollup(fact: DataFrame) -> DataFrame:
     )
 
 
-def _component_rows(fact: DataFrame, extra: list[str]) -> DataFrame:
-    """One row per line and component with a rate in force (long form of the fact's rate columns)."""
-    items = F.array(
+def _component_items() -> Column:
+    """Every component with a rate in force on a fact line: array of (component, rate, tax4)."""
+    named = F.array(
         *[
             F.struct(
-                F.lit(COMPONENT_NAMES[c]).alias("component"),
-                F.col(f"rate_{c}").alias("rate"),
-                F.col(f"tax4_{c}").alias("component_tax4"),
-                F.col(f"tax_{c}").alias("component_tax"),
+                F.lit(COMPONENT_NAMES[c]).alias("component"), F.col(f"rate_{c}").alias("rate"), F.col(f"tax4_{c}").alias("tax4")
             )
             for c in COMPONENTS
         ]
     )
-    present = F.filter(items, lambda s: s["rate"].isNotNull())
-    return fact.select(*extra, F.explode(present).alias("_c")).select(*extra, "_c.*")
+    others = other_component_tax(F.col("amount"), F.col("taxability"))
+    return F.concat(F.filter(named, lambda s: s["rate"].isNotNull()), F.coalesce(others, F.slice(named, 1, 0)))
+
+
+def _component_rows(fact: DataFrame, extra: list[str]) -> DataFrame:
+    """One row per line and component with a rate in force (long form of the fact's rates)."""
+    return fact.select(*extra, F.explode(_component_items()).alias("_c")).select(
+        *extra, "_c.component", "_c.rate", numbers.money(F.col("_c.tax4")).alias("component_tax")
+    )
 
 
 def filing_lines(fact: DataFrame, frequency: str = "Quarterly") -> DataFrame:
@@ -101,21 +106,10 @@ def filing_lines(fact: DataFrame, frequency: str = "Quarterly") -> DataFrame:
 
 def join_effective_rates(fact: DataFrame) -> DataFrame:
     """Long form: each line with each component in force; a line without rates gets one null row."""
-    items = F.array(
-        *[
-            F.struct(
-                F.lit(COMPONENT_NAMES[c]).alias("component"),
-                F.col(f"rate_{c}").alias("rate"),
-                F.col(f"tax4_{c}").alias("component_tax"),
-            )
-            for c in COMPONENTS
-        ]
-    )
-    present = F.filter(items, lambda s: s["rate"].isNotNull())
     keep = ["source_file", "row_no", "jurisdiction_code", "amount"]
-    return fact.select(*keep, F.explode_outer(present).alias("_c")).select(
+    return fact.select(*keep, F.explode_outer(_component_items()).alias("_c")).select(
         "source_file", "row_no", "jurisdiction_code", "_c.component", "_c.rate", "amount",
-        F.col("_c.component_tax").cast("decimal(18,4)").alias("component_tax"),
+        F.col("_c.tax4").cast("decimal(18,4)").alias("component_tax"),
     )
 
 
@@ -206,14 +200,13 @@ def flat_summary(flat: DataFrame) -> DataFrame:
 def pivot_components(long: DataFrame) -> DataFrame:
     """Fold the long form (one row per line and component) back to one row per line.
 
-    One ``tax4_<component>`` column per known component (0 when absent) and
-    ``tax_total`` rounded half-even to cents. The pivot values are listed, so
-    Spark plans a single aggregation without a first pass to find them.
+    One ``tax4_<component>`` column per known component (0 when absent), the
+    taxes of all others by name in the map ``other_taxes``, and ``tax_total``
+    over all of them, rounded half-even to cents.
     """
-    names = [COMPONENT_NAMES[c] for c in COMPONENTS]
-    wide = long.groupBy("source_file", "row_no").pivot("component", names).agg(F.sum("component_tax"))
-    four = {c: F.coalesce(F.col(COMPONENT_NAMES[c]), F.lit(0)).cast("decimal(18,4)") for c in COMPONENTS}
-    total = sum(four.values(), F.lit(0).cast("decimal(18,4)"))
-    return wide.select(
-        "source_file", "row_no", *[four[c].alias(f"tax4_{c}") for c in COMPONENTS], numbers.money(total).alias("tax_total")
-    )
+    known = {COMPONENT_NAMES[c]: c for c in COMPONENTS}
+    tax, component = F.coalesce("component_tax", F.lit(0)).cast("decimal(18,4)"), F.col("component")
+    sums = [F.sum(F.when(component == n, tax).otherwise(0)).cast("decimal(18,4)").alias(f"tax4_{c}") for n, c in known.items()]
+    others = F.collect_list(F.when(~component.isin(*known), F.struct(component, tax)))
+    total = numbers.money(F.sum(tax)).alias("tax_total")
+    return long.groupBy("source_file", "row_no").agg(*sums, F.map_from_entries(others).alias("other_taxes"), total)

@@ -34,23 +34,43 @@ def four_place(amount: Column, rate: Column) -> Column:
     return F.bround(amount * rate, 4).cast(TAX4)
 
 
+def other_component_tax(amount: Column, taxability: Column) -> Column:
+    """Tax of each component that has no column of its own: array of (component, rate, tax4)."""
+    return F.transform(
+        "other_rates",
+        lambda r: F.struct(
+            r.component.alias("component"),
+            r.rate.alias("rate"),
+            four_place(amount, component_rate_after_taxability("other", r.rate, taxability)).alias("tax4"),
+        ),
+    )
+
+
+def other_rate_total(exempt_components: Column | None = None) -> Column:
+    """Sum of the rates in ``other_rates``, without exempt component keys."""
+    rates = F.col("other_rates")
+    if exempt_components is not None:
+        rates = F.filter(rates, lambda r: ~F.array_contains(exempt_components, r.component_key))
+    zero = F.lit(0).cast(numbers.RATE)
+    return F.coalesce(F.aggregate(rates, zero, lambda acc, r: (acc + r.rate).cast(numbers.RATE)), zero)
+
+
 def add_component_tax(lines: DataFrame, amount: str = "amount", taxability: str = "taxability") -> DataFrame:
     """Add ``tax4_<c>``, ``tax_<c>``, ``tax_total`` and ``rounding_adj`` from ``rate_<c>`` columns."""
     amt = F.col(amount)
     tax = F.col(taxability)
     tax4 = {c: four_place(amt, component_rate_after_taxability(c, F.col(f"rate_{c}"), tax)) for c in COMPONENTS}
-    other_paid = F.when(tax == EXEMPT, F.array().cast("array<decimal(9,6)>")).otherwise(
-        F.coalesce(F.col("other_rates"), F.array().cast("array<decimal(9,6)>"))
-    )
-    other4 = F.aggregate(
-        F.transform(other_paid, lambda r: four_place(amt, r)), F.lit(0).cast(TAX4), lambda acc, x: (acc + x).cast(TAX4)
+    others = other_component_tax(amt, tax)
+    other4 = F.coalesce(F.aggregate(others, F.lit(0).cast(TAX4), lambda acc, x: (acc + x.tax4).cast(TAX4)), F.lit(0).cast(TAX4))
+    other_cents = F.aggregate(
+        others, F.lit(0).cast(numbers.MONEY), lambda acc, x: (acc + numbers.money(x.tax4)).cast(numbers.MONEY)
     )
     total4 = sum((tax4[c] for c in COMPONENTS), other4)
     out = lines.withColumns({f"tax4_{c}": tax4[c] for c in COMPONENTS})
     out = out.withColumn("tax4_other", other4)
     out = out.withColumns({f"tax_{c}": numbers.money(F.col(f"tax4_{c}")) for c in COMPONENTS})
     out = out.withColumn("tax_total", numbers.money(total4))
-    rounded_sum = sum((F.col(f"tax_{c}") for c in COMPONENTS), F.lit(0).cast(numbers.MONEY))
+    rounded_sum = sum((F.col(f"tax_{c}") for c in COMPONENTS), F.coalesce(other_cents, F.lit(0).cast(numbers.MONEY)))
     return out.withColumn("rounding_adj", (F.col("tax_total") - rounded_sum).cast(numbers.MONEY))
 
 
@@ -62,12 +82,7 @@ def effective_total_rate(taxability: Column, exempt_components: Column | None =
         if exempt_components is not None:
             r = F.when(F.array_contains(exempt_components, c), numbers.zero_rate()).otherwise(r)
         total = r if total is None else total + r
-    others = F.aggregate(
-        F.coalesce(F.col("other_rates"), F.array().cast("array<decimal(9,6)>")),
-        F.lit(0).cast(numbers.RATE),
-        lambda acc, x: (acc + x).cast(numbers.RATE),
-    )
-    others = F.when(taxability == EXEMPT, numbers.zero_rate()).otherwise(others)
+    others = F.when(taxability == EXEMPT, numbers.zero_rate()).otherwise(other_rate_total(exempt_components))
     return (total + others).cast(numbers.RATE)
 
 

@@ -8,6 +8,7 @@ SELECT 'overlap' AS finding, a.device_id AS subject,
   least(coalesce(a.jurisdiction_code, ''), coalesce(b.jurisdiction_code, '')) || ',' ||
   greatest(coalesce(a.jurisdiction_code, ''), coalesce(b.jurisdiction_code, '')) AS detail
 FROM s a JOIN s b ON a.device_id = b.device_id AND a.id < b.id AND b.valid_from <= a.valid_to AND a.valid_from <= b.valid_to
+  AND a.valid_from <= a.valid_to AND b.valid_from <= b.valid_to
 UNION ALL
 SELECT 'no_jurisdiction', device_id, zip FROM sched WHERE jurisdiction_code IS NULL
 UNION ALL

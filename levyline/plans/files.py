@@ -125,13 +125,9 @@ def quarterly_return(spark: SparkSession, tables_dir: str, settings: TaxSettings
 ARCHIVED_REFERENCE_TABLES = (SKU_TAX_CLASS, MACHINE_MAP, JURISDICTION_RATES)
 
 
-def _write_partition(df: DataFrame, path: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("filing_period", "version")
-        .parquet(path)
-    )
+def _write_partition(df: DataFrame, path: str, filing_period: str, version: str) -> None:
+    """Replace one period and version; a result without rows leaves the period empty, not as it was."""
+    df.drop("filing_period").write.mode("overwrite").parquet(f"{path}/filing_period={filing_period}/version={version}")
 
 
 def archive_period(
@@ -151,7 +147,7 @@ def archive_period(
     out = None
     for name, df in stamped.items():
         path = f"{archive_dir.rstrip('/')}/{name}"
-        _write_partition(df.withColumn("version", F.lit(version)), path)
+        _write_partition(df, path, filing_period, version)
         back = read_archive(tables.spark, archive_dir, name, filing_period, version)
         tax = {"component_fact": "tax_total", "jurisdiction_period_summary": "tax_due"}.get(name)
         tax_sum = F.sum(tax).cast(numbers.MONEY) if tax else F.lit(None).cast(numbers.MONEY)

@@ -29,11 +29,14 @@ from pyspark.sql import functions as F
 
 from levyline.llm.common import read_table, stored
 from levyline.llm.shingles import among, mix, shingles, word_hashes
+from levyline.operators.enrich import bounded_broadcast
 
 WORDS = 3
 PERCENT = 90
 #: Documents in a group of the token-group matrix, and queries handled with it at a time.
 GROUP = 512
+#: Rows of ids that may be sent to every task instead of shuffling texts to them: a few tens of megabytes.
+SENT_IDS = 1_000_000
 
 
 def linked(shared: np.ndarray | int, a: np.ndarray | int, b: np.ndarray | int, percent: int) -> np.ndarray | bool:
@@ -171,7 +174,7 @@ def _links(docs: DataFrame, clusters: DataFrame, words: int, percent: int) -> Da
         return pd.DataFrame(group_links(members, queries, percent), columns=["a", "b"])
 
     keys = ["doc_id", "cluster", "leader", "size"]
-    texts = docs.select("doc_id", "text").join(clusters, "doc_id").select(*keys, "text")
+    texts = docs.select("doc_id", "text").join(bounded_broadcast(clusters, SENT_IDS), "doc_id").select(*keys, "text")
     sets = stored(texts.mapInArrow(tokenize, "doc_id long, cluster long, leader long, size long, tokens binary"), "links")
     leaders = sets.where("doc_id = leader").select("cluster", F.col("tokens").alias("lead"))
     led = sets.join(leaders, "cluster").withColumn("near", F.arrow_udf(shared, "boolean")("tokens", "lead")).drop("lead")
@@ -198,7 +201,8 @@ def link_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     signed = stored(_signed(docs, words, percent), "links")
     same = ["n_shingles", "d1", "d2"]
     classes = stored(signed.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first")), "links")
-    single = signed.where("n_shingles > 0").join(classes.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    firsts = classes.select(F.col("first").alias("doc_id"))
+    single = signed.where("n_shingles > 0").join(bounded_broadcast(firsts, SENT_IDS), "doc_id", "left_semi")
     clusters = _clusters(single)
     roots = connected(_links(docs, clusters, words, percent))
     labelled = classes.join(roots, classes["first"] == roots["node"], "left").select(*same, F.coalesce("root", "first").alias("root"))

@@ -92,7 +92,7 @@ def mix_plan(
         filled = F.sum("_size").over(Window.partitionBy("_source").orderBy("_bucket"))
         crossed = (
             buckets.withColumn("_filled", filled)
-            .where(F.col("_filled") > F.col("_left"))
+            .where((F.col("_filled") > F.col("_left")) & (F.col("_left") > 0))
             .groupBy("_source")
             .agg(F.min(F.struct("_bucket", "_filled", "_size")).alias("_edge"))
         )

@@ -35,6 +35,8 @@ MIN_LOG_RATIO = 12.0
 SAMPLED_DOCS = 512
 SAMPLED_STRINGS = 4096
 CODES = 128
+#: Observed steps from a character that weigh as much as what is known of all characters.
+PRIOR_STEPS = 20
 
 
 def matches(text: Column, pattern: str, kind: str) -> Column:
@@ -77,9 +79,12 @@ def log_ratios(samples: DataFrame) -> list[float] | None:
     if not pairs[True] or not pairs[False]:
         return None
     after = {k: [sum(n for (a, _), n in found.items() if a == code) for code in range(CODES)] for k, found in pairs.items()}
+    seen = {k: [sum(n for (_, b), n in found.items() if b == code) for code in range(CODES)] for k, found in pairs.items()}
 
     def chance(kind: bool, a: int, b: int) -> float:
-        return (pairs[kind].get((a, b), 0) + 0.5) / (after[kind][a] + 0.5 * 64)
+        """Of ``b`` after ``a``; where ``a`` was rarely seen, of ``b`` anywhere."""
+        anywhere = (seen[kind][b] + 0.5) / (sum(seen[kind]) + 0.5 * CODES)
+        return (pairs[kind].get((a, b), 0) + PRIOR_STEPS * anywhere) / (after[kind][a] + PRIOR_STEPS)
 
     return [math.log(chance(True, a, b) / chance(False, a, b)) for a in range(CODES) for b in range(CODES)]
 
@@ -118,9 +123,10 @@ def spans_text(spans: Column) -> Column:
 
 
 def corpus_samples(docs: DataFrame) -> DataFrame:
-    """Labelled samples: random strings by construction, and words of a bounded sample of documents."""
+    """Labelled samples: random strings by construction, and the words and numbers of a bounded sample of documents."""
+    ordinary = F.regexp_replace(F.regexp_replace("text", ASSIGN, " "), f"{ACCESS}|{HEX}", " ")
     words = sample_by_slots(docs, "doc_id", SAMPLED_DOCS).select(
-        F.explode(F.regexp_extract_all("text", F.lit("[A-Za-z]+(?:[_-][A-Za-z]+)*"), F.lit(0))).alias("string")
+        F.explode(F.regexp_extract_all(ordinary, F.lit("[A-Za-z0-9]+(?:[_-][A-Za-z0-9]+)*"), F.lit(0))).alias("string")
     )
     return random_strings(docs.sparkSession).select("string", F.lit(True).alias("is_random")).unionByName(
         words.select("string", F.lit(False).alias("is_random"))

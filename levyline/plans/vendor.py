@@ -53,6 +53,17 @@ def collected_vs_due_by_device(spark: SparkSession, tables_dir: str, settings: T
     return audit.collected_vs_due_by_device(audit_wide(TableFolder(spark, tables_dir), settings))
 
 
+def collected_rate_estimate(spark: SparkSession, tables_dir: str, settings: TaxSettings = DEFAULT) -> DataFrame:
+    """Tax rate that each device appears to charge per quarter, against the rate due."""
+    return audit.collected_rate_estimate(audit_wide(TableFolder(spark, tables_dir), settings))
+
+
+def exemption_rule_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Local exemptions whose class or component does not exist."""
+    tables = TableFolder(spark, tables_dir)
+    return audit.exemption_rule_audit(tables.local_exemptions(), tables.sku_tax_class(), tables.jurisdiction_rates())
+
+
 def vendor_class_mismatch(spark: SparkSession, tables_dir: str, settings: TaxSettings = DEFAULT) -> DataFrame:
     """SKUs whose vendor class label disagrees with the policy class."""
     tables = TableFolder(spark, tables_dir)

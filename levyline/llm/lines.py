@@ -114,7 +114,7 @@ def _repeated_bits(docs: DataFrame, min_chars: int) -> DataFrame:
 
 
 def suspected_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
-    """(doc_id, key) of every line that may stand in two or more documents."""
+    """(doc_id, key, hash) of every line that may stand in two or more documents; ``hash`` is that of the key."""
     parts = {r.segment: bytes(r.bits) for r in _repeated_bits(docs, min_chars).collect()}
     repeated = docs.sparkSession.sparkContext.broadcast(parts)
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -125,39 +125,45 @@ def suspected_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
             start = segment << (SEGMENT_BITS - 3)
             bits[start : start + (1 << (SEGMENT_BITS - 3))] = np.frombuffer(zlib.decompress(packed), np.uint8)
         for batch in batches:
-            found, rows = [], []
+            found, rows, marks = [], [], [np.empty(0, np.uint64)]
             for i, cell in enumerate(batch.column("text").cast(pa.binary())):
                 keys = list(document_keys(cell.as_py() or b"", min_chars))
-                places = filter_places(_hashes(keys))
+                hashes = _hashes(keys)
+                places = filter_places(hashes)
                 hit = (bits[places >> 3] >> (places & 7).astype(np.uint8)) & 1
                 hit = np.flatnonzero(hit[: len(keys)] & hit[len(keys) :])
                 found += [keys[k] for k in hit]
                 rows += [i] * len(hit)
+                marks.append(hashes[hit])
             ids = batch.column("doc_id").take(pa.array(rows, pa.int64()))
-            yield pa.RecordBatch.from_arrays([ids, pa.array(found, pa.binary())], ["doc_id", "key"])
+            hashes = pa.array(np.concatenate(marks).view(np.int64))
+            yield pa.RecordBatch.from_arrays([ids, pa.array(found, pa.binary()), hashes], ["doc_id", "key", "hash"])
 
     rows = docs.where("doc_id is not null").select("doc_id", "text")
-    return rows.mapInArrow(suspects, f"doc_id {kind}, key binary")
+    return rows.mapInArrow(suspects, f"doc_id {kind}, key binary, hash long")
 
 
 def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """Replace ``text`` by the text without lines that a smaller doc_id holds; add n_lines and n_dropped.
 
     Lines are compared without surrounding blanks and with A to Z in lower
-    case. Lines shorter than ``min_chars`` characters always stay.
+    case. Lines shorter than ``min_chars`` characters always stay. Documents
+    are compared by whole lines; only within a document does a 64-bit hash say
+    which of its lines go. Spark sends these hashes to the texts while they are
+    few and shuffles both by document when they are not.
     """
     suspects = stored(suspected_lines(docs, min_chars), "lines")
     first = suspects.groupBy("key").agg(F.min("doc_id").alias("_first"), F.max("doc_id").alias("_last")).where("_first < _last")
     first = stored(first, "lines")
     later = suspects.join(first.drop("_last"), "key").where("doc_id > _first")
-    dropped = later.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("key").alias("_keys"))
+    dropped = stored(later.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("hash").alias("_gone")), "lines")
 
-    def rewrite(texts: pa.Array, keys: pa.Array) -> pa.Array:
+    def rewrite(texts: pa.Array, hashes: pa.Array) -> pa.Array:
         out = []
-        for text, gone in zip(texts.cast(pa.binary()), keys):
+        for text, gone in zip(texts.cast(pa.binary()), hashes):
             lines = (text.as_py() or b"").split(b"\n")
-            gone = set(gone.as_py() or ())
-            kept = [x for x in lines if x.strip(BLANKS).lower() not in gone] if gone else lines
+            gone = {h % 2**64 for h in gone.as_py() or ()}
+            kept = [x for x in lines if xxhash.xxh3_64_intdigest(x.strip(BLANKS).lower()) not in gone] if gone else lines
             out.append((b"\n".join(kept) if gone else text.as_py(), len(lines), len(lines) - len(kept)))
         text, n_lines, n_dropped = zip(*out) if out else ((), (), ())
         arrays = [pa.array(text, pa.binary()).cast(pa.string()), pa.array(n_lines, pa.int64()), pa.array(n_dropped, pa.int64())]
@@ -165,7 +171,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFram
 
     rewritten = F.arrow_udf(rewrite, "text string, n_lines long, n_dropped long")
     joined = docs.join(dropped, F.col("doc_id") == F.col("_doc"), "left")
-    done = joined.withColumn("_done", rewritten("text", "_keys")).drop("_doc", "_keys")
+    done = joined.withColumn("_done", rewritten("text", "_gone")).drop("_doc", "_gone")
     return done.withColumns({c: F.col(f"_done.{c}") for c in ("text", "n_lines", "n_dropped")}).drop("_done")
 
 

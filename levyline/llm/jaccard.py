@@ -19,7 +19,7 @@ the functions add replace input columns of the same name.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from levyline.llm.common import read_table, stored
+from levyline.llm.common import read_table, scratch, stored
 from levyline.llm.shingles import among, mix, shingles, word_hashes
 from levyline.operators.enrich import bounded_broadcast
 
@@ -158,8 +158,8 @@ def group_links(members: pd.DataFrame, queries: pd.DataFrame, percent: int) -> l
     return [(node, find(node)) for node in list(root) if find(node) != node]
 
 
-def _links(docs: DataFrame, clusters: DataFrame, words: int, percent: int) -> DataFrame:
-    """Edges (a, b) that connect all linked documents of every cluster."""
+def _links(docs: DataFrame, clusters: DataFrame, words: int, percent: int, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Edges (a, b) that connect all linked documents of every cluster; ``store`` keeps their sets meanwhile."""
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -175,13 +175,16 @@ def _links(docs: DataFrame, clusters: DataFrame, words: int, percent: int) -> Da
 
     keys = ["doc_id", "cluster", "leader", "size"]
     texts = docs.select("doc_id", "text").join(bounded_broadcast(clusters, SENT_IDS), "doc_id").select(*keys, "text")
-    sets = stored(texts.mapInArrow(tokenize, "doc_id long, cluster long, leader long, size long, tokens binary"), "links")
+    sets = store(texts.mapInArrow(tokenize, "doc_id long, cluster long, leader long, size long, tokens binary"))
     leaders = sets.where("doc_id = leader").select("cluster", F.col("tokens").alias("lead"))
-    led = sets.join(leaders, "cluster").withColumn("near", F.arrow_udf(shared, "boolean")("tokens", "lead")).drop("lead")
-    led = stored(led.withColumn("label", F.when(F.col("near"), F.col("leader")).otherwise(F.col("doc_id"))), "links")
+    led = sets.join(leaders, "cluster").withColumn("near", F.arrow_udf(shared, "boolean")("tokens", "lead"))
+    led = stored(led.select(*keys, "near"), "links")
 
     open_clusters = led.where("not near").groupBy("cluster").agg(F.count(F.lit(1)).alias("left"))
-    waiting = led.where("size > 2").join(open_clusters, "cluster")
+    left = led.where("size > 2").join(open_clusters, "cluster")
+    label = F.when(F.col("near"), F.col("leader")).otherwise(F.col("doc_id")).alias("label")
+    left = left.select("doc_id", "cluster", "size", "near", label, "left").distinct()
+    waiting = sets.select("doc_id", "tokens").join(bounded_broadcast(left, SENT_IDS), "doc_id")
     count = lambda n: F.ceil(F.col(n) / GROUP).cast("int")
     own = lambda n: F.pmod(F.xxhash64("doc_id"), count(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), count(n) - 1))
@@ -198,15 +201,17 @@ def _links(docs: DataFrame, clusters: DataFrame, words: int, percent: int) -> Da
 def link_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row; component_id is the smallest doc_id that links reach."""
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    signed = stored(_signed(docs, words, percent), "links")
     same = ["n_shingles", "d1", "d2"]
-    classes = stored(signed.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first")), "links")
-    firsts = classes.select(F.col("first").alias("doc_id"))
-    single = signed.where("n_shingles > 0").join(bounded_broadcast(firsts, SENT_IDS), "doc_id", "left_semi")
-    clusters = _clusters(single)
-    roots = connected(_links(docs, clusters, words, percent))
+    with scratch(docs.sparkSession, "links") as store:
+        cut = store(_signed(docs, words, percent))
+        signed = stored(cut.drop("parts"), "links")
+        classes = stored(signed.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first")), "links")
+        firsts = classes.select(F.col("first").alias("doc_id"))
+        clusters = _clusters(cut.where("n_shingles > 0").join(bounded_broadcast(firsts, SENT_IDS), "doc_id", "left_semi"))
+    with scratch(docs.sparkSession, "links") as store:
+        roots = connected(_links(docs, clusters, words, percent, store))
     labelled = classes.join(roots, classes["first"] == roots["node"], "left").select(*same, F.coalesce("root", "first").alias("root"))
-    joined = signed.drop("parts").join(labelled, same, "left")
+    joined = signed.join(labelled, same, "left")
     own = F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "doc_id"))
     return joined.select("doc_id", "n_shingles", own.alias("component_id"))
 

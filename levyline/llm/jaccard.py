@@ -1,10 +1,11 @@
 """Link documents whose sets of three-word shingles are nearly equal, without missing a link.
 
-Equal sets are collapsed first. The others are cut by hash into one part more
-than two linked sets can differ in, so linked sets agree in some part, and
-documents that share a part are gathered into clusters of similar documents.
-Each document is compared with the one that leads its cluster. Those that do
-not link to it are queries against groups of the cluster's documents: a group
+Equal sets are collapsed first. The others are cut by hash into more parts
+than two linked sets can differ in, so linked sets agree in a known number of
+parts. Documents that share fewer parts with others link with nothing; the rest
+are gathered into clusters by the parts they share. Each document is compared
+with the one that leads its cluster. Those that do not link to it are queries
+against groups of the cluster's documents of about their own size: a group
 stores the union of its members' shingles, which bounds how much a query can
 share with any of them, and only groups whose bound reaches the threshold are
 opened. Links found in a group are handed on as a spanning forest, never as all
@@ -37,19 +38,21 @@ PERCENT = 90
 GROUP = 512
 #: Rows of ids that may be sent to every task instead of shuffling texts to them: a few tens of megabytes.
 SENT_IDS = 1_000_000
+CUTS = "cuts array<struct<need:int,parts:array<long>>>"
 
 
 def linked(shared: np.ndarray | int, a: np.ndarray | int, b: np.ndarray | int, percent: int) -> np.ndarray | bool:
     return 100 * shared >= percent * (a + b - shared)
 
 
-def set_parts(tokens: np.ndarray, percent: int) -> np.ndarray:
-    """Signatures of the set's parts; two linked sets have at least one in common, unless they are equal and tiny.
+def set_parts(tokens: np.ndarray, percent: int) -> list[tuple[int, np.ndarray]]:
+    """Signatures of the set's parts for two size classes, and how many of them every linked set has too.
 
     Sizes fall into classes a factor of the threshold apart, so linked sets
     are in the same class or in neighbouring ones; each set is cut for both.
     Linked sets differ in at most ``most`` tokens and so in as many parts. A
     set with more filled parts than that needs no empty ones to be found.
+    Sets too small to differ at all have no parts.
     """
     step, found = math.log(100 / percent), []
     own = int(math.log(len(tokens)) / step)
@@ -59,9 +62,9 @@ def set_parts(tokens: np.ndarray, percent: int) -> np.ndarray:
             sums = np.zeros(2 + most + most // 10, np.uint64)
             np.add.at(sums, (tokens >> np.uint64(20)) % np.uint64(len(sums)), mix(tokens))
             parts = mix(mix(sums) + np.arange(len(sums), dtype=np.uint64) * np.uint64(1_000_003) + np.uint64(size_class << 40))
-            filled = sums != 0
-            found.append(parts[filled] if filled.sum() > most else parts)
-    return np.concatenate(found) if found else np.empty(0, np.uint64)
+            filled = parts[sums != 0]
+            found.append((len(filled) - most, filled) if len(filled) > most else (1, parts))
+    return found
 
 
 def _sets(batch: pa.RecordBatch, words: int) -> Iterator[np.ndarray]:
@@ -70,8 +73,9 @@ def _sets(batch: pa.RecordBatch, words: int) -> Iterator[np.ndarray]:
 
 
 def _signed(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Per document: n_shingles, two digests of the set, and its parts."""
+    """Per document: n_shingles, two digests of the set, and its parts for each size class."""
     kind = docs.schema["doc_id"].dataType.simpleString()
+    cuts = pa.list_(pa.struct([("need", pa.int32()), ("parts", pa.list_(pa.int64()))]))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -80,13 +84,14 @@ def _signed(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 sizes.append(len(tokens))
                 first.append(int(tokens.sum(dtype=np.uint64).view(np.int64)))
                 second.append(int(mix(tokens).sum(dtype=np.uint64).view(np.int64)))
-                parts.append(set_parts(tokens, percent).view(np.int64) if len(tokens) else np.empty(0, np.int64))
+                found = set_parts(tokens, percent) if len(tokens) else []
+                parts.append([{"need": need, "parts": own.view(np.int64)} for need, own in found])
             arrays = [pa.array(c, pa.int64()) for c in (sizes, first, second)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *arrays, pa.array(parts, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "d1", "d2", "parts"]
+                [batch.column("doc_id"), *arrays, pa.array(parts, cuts)], ["doc_id", "n_shingles", "d1", "d2", "cuts"]
             )
 
-    return docs.select("doc_id", "text").mapInArrow(sign, f"doc_id {kind}, n_shingles long, d1 long, d2 long, parts array<long>")
+    return docs.select("doc_id", "text").mapInArrow(sign, f"doc_id {kind}, n_shingles long, d1 long, d2 long, {CUTS}")
 
 
 def connected(edges: DataFrame) -> DataFrame:
@@ -112,15 +117,28 @@ def connected(edges: DataFrame) -> DataFrame:
         state = now
 
 
-def _clusters(representatives: DataFrame) -> DataFrame:
-    """(doc_id, cluster, leader, size) of documents that share a part with another.
+def _shared_parts(cut: DataFrame) -> DataFrame:
+    """(doc_id, hub, shared): how many parts a document shares with others, by the smallest document that has them.
 
-    The leader is the document that shares the most parts.
+    Only documents that share as many parts as a link takes are returned.
     """
-    parts = representatives.select("doc_id", F.explode("parts").alias("part"))
+    parts = cut.select("doc_id", F.inline("cuts")).select("doc_id", "need", F.explode("parts").alias("part"))
     same = Window.partitionBy("part")
     shared = parts.withColumns({"hub": F.min("doc_id").over(same), "last": F.max("doc_id").over(same)}).where("hub < last")
-    near = stored(shared.groupBy("doc_id", "hub").agg(F.count(F.lit(1)).alias("shared")), "links")
+    near = stored(shared.groupBy("doc_id", "need", "hub").agg(F.count(F.lit(1)).alias("shared")), "links")
+    enough = near.groupBy("doc_id", "need").agg(F.sum("shared").alias("shared")).where("shared >= need")
+    return stored(near.join(enough.select("doc_id", "need"), ["doc_id", "need"], "left_semi").drop("need"), "links")
+
+
+def _clusters(representatives: DataFrame) -> DataFrame:
+    """(doc_id, cluster, leader, size) of documents that may link with another.
+
+    The leader is the document that shares the most parts. Parts are compared
+    twice, the second time only among documents that shared enough the first
+    time, so a passage in otherwise different texts doesn't chain them.
+    """
+    able = _shared_parts(representatives).select("doc_id").distinct()
+    near = _shared_parts(representatives.join(bounded_broadcast(able, SENT_IDS), "doc_id", "left_semi"))
     roots = connected(near.select(F.col("doc_id").alias("a"), F.col("hub").alias("b")))
     support = near.groupBy("doc_id").agg(F.sum("shared").alias("shared"))
     placed = support.join(roots, support.doc_id == roots.node, "left").select("doc_id", "shared", F.coalesce("root", "doc_id").alias("cluster"))
@@ -178,22 +196,25 @@ def _links(docs: DataFrame, clusters: DataFrame, words: int, percent: int, store
     sets = store(texts.mapInArrow(tokenize, "doc_id long, cluster long, leader long, size long, tokens binary"))
     leaders = sets.where("doc_id = leader").select("cluster", F.col("tokens").alias("lead"))
     led = sets.join(leaders, "cluster").withColumn("near", F.arrow_udf(shared, "boolean")("tokens", "lead"))
-    led = stored(led.select(*keys, "near"), "links")
-
-    open_clusters = led.where("not near").groupBy("cluster").agg(F.count(F.lit(1)).alias("left"))
-    left = led.where("size > 2").join(open_clusters, "cluster")
+    band = F.floor(F.log(F.octet_length("tokens") / 8) / math.log(100 / percent)).cast("int").alias("band")
+    led = stored(led.select(*keys, "near", band), "links").distinct()
+
+    # Linked sets are in the same band of sizes or in neighbouring ones, so a query needs no other groups.
+    asks = led.where("not near").withColumn("band", F.explode(F.array(*[F.col("band") + i for i in (-1, 0, 1)])))
+    count = lambda rows, name: rows.groupBy("cluster", "band").agg(F.ceil(F.count(F.lit(1)) / GROUP).cast("int").alias(name))
+    open_bands = stored(count(led.where("size > 2"), "groups").join(count(asks, "turns"), ["cluster", "band"]), "links")
+    own = lambda n: F.pmod(F.xxhash64("doc_id"), n).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     label = F.when(F.col("near"), F.col("leader")).otherwise(F.col("doc_id")).alias("label")
-    left = left.select("doc_id", "cluster", "size", "near", label, "left").distinct()
-    waiting = sets.select("doc_id", "tokens").join(bounded_broadcast(left, SENT_IDS), "doc_id")
-    count = lambda n: F.ceil(F.col(n) / GROUP).cast("int")
-    own = lambda n: F.pmod(F.xxhash64("doc_id"), count(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), count(n) - 1))
-    members = waiting.withColumn("group", own("size")).withColumn("turn", every("left"))
-    queries = waiting.where("not near").withColumn("turn", own("left")).withColumn("group", every("size"))
-    columns = ["cluster", "group", "turn", "doc_id", "label", "tokens"]
-    pairs = members.select(*columns).groupBy("cluster", "group", "turn").cogroup(
-        queries.select(*columns).toDF(*columns).groupBy("cluster", "group", "turn")
-    )
+    placed = lambda rows: rows.join(open_bands, ["cluster", "band"]).select("doc_id", "cluster", "band", label, "groups", "turns")
+    tokens = sets.select("doc_id", "tokens")
+    members = tokens.join(bounded_broadcast(placed(led), SENT_IDS), "doc_id")
+    members = members.withColumn("group", own(F.col("groups"))).withColumn("turn", every("turns"))
+    queries = tokens.join(bounded_broadcast(placed(asks), SENT_IDS), "doc_id")
+    queries = queries.withColumn("turn", own(F.col("turns"))).withColumn("group", every("groups"))
+    key = ["cluster", "band", "group", "turn"]
+    columns = [*key, "doc_id", "label", "tokens"]
+    pairs = members.select(*columns).groupBy(*key).cogroup(queries.select(*columns).toDF(*columns).groupBy(*key))
     found = pairs.applyInPandas(open_groups, "a long, b long")
     return led.where("near and doc_id != leader").select(F.col("doc_id").alias("a"), F.col("leader").alias("b")).unionByName(found)
 

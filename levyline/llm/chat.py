@@ -42,6 +42,7 @@ def count_features(labelled: DataFrame) -> DataFrame:
     """(kind, a, b, n): how often states follow each other and show each feature.
 
     ``labelled`` has ``lines``: each line with its role and whether it opens a turn.
+    A line with a null role is not counted, and the next one has no known predecessor.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,9 +51,14 @@ def count_features(labelled: DataFrame) -> DataFrame:
             for lines in batch.column("lines").to_pylist():
                 before = "start"
                 for line in lines or ():
+                    if line["role"] is None:
+                        before = None
+                        continue
                     state = f"{line['role']}{'+' if line['opens'] else ''}"
                     marker, shape = line_features(line["line"] or "")
-                    rows += [("next", before, state), ("marker", state, marker), ("shape", state, shape)]
+                    rows += [("marker", state, marker), ("shape", state, shape)]
+                    if before is not None:
+                        rows.append(("next", before, state))
                     before = state
             columns = list(zip(*rows)) or [(), (), ()]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in columns], ["kind", "a", "b"])

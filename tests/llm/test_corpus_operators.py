@@ -181,6 +181,15 @@ def test_transcripts_are_read_back(spark):
     assert found == {1: talk, 2: [], 3: []}
 
 
+def test_lines_of_unknown_role_teach_nothing(spark):
+    # Chat lines made up for the test.
+    rows = [("user", True, "User: one"), (None, True, "two"), ("user", True, "User: three"), ("user", False, "four")]
+    labelled = spark.createDataFrame([(rows,)], "lines array<struct<role:string,opens:boolean,line:string>>")
+    found = {(r["kind"], r["a"], r["b"]): r["n"] for r in chat.count_features(labelled).collect()}
+    assert {k[1:]: n for k, n in found.items() if k[0] == "next"} == {("start", "user+"): 1, ("user+", "user"): 1}
+    assert sum(n for k, n in found.items() if k[0] == "marker") == 3
+
+
 def test_every_stage_takes_odd_and_empty_documents(spark, docs, none, scratch_dir):
     plain = docs.drop("n_lines")
     spark.createDataFrame([(1, PROSE)], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")

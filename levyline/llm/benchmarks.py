@@ -7,7 +7,8 @@ some block, and the index holds every item under each block's value and all
 values one bit away, so none within the radius is missed. What is found is
 verified exactly, by the weighted Jaccard similarity of the shingles, each
 weighing as often as it occurs. Windows that hold too few shingles of any item
-to pass that test are never fingerprinted.
+to pass that test are never fingerprinted. A document shorter than an item is
+one window.
 
 Benchmarks are small and searched as queries, ``SLICE`` items at a time, so
 what is sent to each task is bounded whatever the benchmark's size.
@@ -110,13 +111,12 @@ class BenchmarkIndex:
         held, sums, best = np.cumsum(held), None, {}
         for length, items in self._lengths.items():
             size = length - WORDS + 1
-            if size > len(runs):
-                continue
-            starts = np.flatnonzero(held[size:] - held[:-size] >= similarity * size)
+            width = min(size, len(runs))
+            starts = np.flatnonzero(held[width:] - held[:-width] >= similarity * size)
             if not len(starts):
                 continue
             sums = _bit_sums(runs) if sums is None else sums
-            prints = _fingerprints(sums[starts + size] - sums[starts])
+            prints = _fingerprints(sums[starts + width] - sums[starts])
             looked_up = items.blocks[0, prints[:, 0]]
             for block in range(1, BLOCKS):
                 looked_up = looked_up | items.blocks[block, prints[:, block]]
@@ -127,9 +127,9 @@ class BenchmarkIndex:
                 if (i, length) in best and best[i, length]["similarity"] == 1.0:
                     continue
                 start = int(starts[w])
-                score = weighted_jaccard(Counter(runs[start : start + size].tolist()), items.counts[i])
+                score = weighted_jaccard(Counter(runs[start : start + width].tolist()), items.counts[i])
                 if score >= similarity and score > best.get((i, length), {"similarity": 0.0})["similarity"]:
-                    place = {"item_id": items.ids[i], "start_word": start, "end_word": start + length}
+                    place = {"item_id": items.ids[i], "start_word": start, "end_word": start + width + WORDS - 1}
                     best[i, length] = place | {"distance": d, "similarity": score}
         return list(best.values())
 

@@ -101,6 +101,15 @@ def test_benchmark_items_are_found_verbatim_and_nearly(spark, docs, none):
     assert benchmarks.find_leaks(none, benchmark).count() == 0
 
 
+def test_documents_shorter_than_an_item_are_compared_whole():
+    words = PROSE.split()[:59]
+    index = benchmarks.BenchmarkIndex([(1, " ".join(words))])
+    search = lambda text: index.search(next(benchmarks.text_words([text])))
+    (leak,) = search(" ".join(words[:-1]))
+    assert (leak["start_word"], leak["end_word"], leak["similarity"]) == (0, 58, 54 / 55)
+    assert search(" ".join(words[:40])) == [] and search(" ".join(words[:3])) == []
+
+
 def test_fingerprints_within_the_radius_share_a_block():
     rng = np.random.default_rng(1)
     for _ in range(300):

@@ -2,10 +2,10 @@
 
 Windows as long as an item slide over each document. A window is fingerprinted
 by SimHash over its five-word shingles, and blocks of the fingerprint look up
-items: two fingerprints within ``RADIUS`` bits differ by at most one bit in
+items: two fingerprints within ``RADIUS`` bits differ by at most two bits in
 some block, and the index holds every item under each block's value and all
-values one bit away, so none within the radius is missed. What is found is
-verified exactly, by the weighted Jaccard similarity of the shingles, each
+values up to two bits away, so none within the radius is missed. What is found
+is verified exactly, by the weighted Jaccard similarity of the shingles, each
 weighing as often as it occurs. Windows that hold too few shingles of any item
 to pass that test are never fingerprinted. A document shorter than an item is
 one window.
@@ -37,8 +37,10 @@ from levyline.llm.shingles import BLANKS, PUNCTUATION, among, shingles, word_has
 WORDS = 5
 SIMILARITY = 0.8
 BLOCKS = 8
-RADIUS = 2 * BLOCKS - 1
+RADIUS = 3 * BLOCKS - 1
 SLICE = 20_000
+#: Pairs of a window and an item that are looked up at a time.
+PAIRS = 1 << 22
 FOUND = "array<struct<item_id:long,start_word:long,end_word:long,distance:int,similarity:double>>"
 
 
@@ -74,6 +76,20 @@ class _Length:
     prints: np.ndarray
     blocks: np.ndarray
 
+    def near(self, prints: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Windows and items whose fingerprints are within ``radius``, and their distances."""
+        found, step = [], max(1, PAIRS // len(self.ids))
+        for first in range(0, len(prints), step):
+            some = prints[first : first + step]
+            looked_up = self.blocks[0, some[:, 0]]
+            for block in range(1, BLOCKS):
+                looked_up = looked_up | self.blocks[block, some[:, block]]
+            window, item = np.nonzero(looked_up)
+            distance = np.bitwise_count(some[window] ^ self.prints[item]).sum(axis=1)
+            near = distance <= radius
+            found.append((window[near] + first, item[near], distance[near]))
+        return tuple(np.concatenate(c) for c in zip(*found))
+
 
 class BenchmarkIndex:
     def __init__(self, items: list[tuple[int, str]]):
@@ -91,7 +107,7 @@ class BenchmarkIndex:
     def _index(found: list[tuple[int, np.ndarray]]) -> _Length:
         prints = np.stack([simhash(runs) for _, runs in found])
         blocks = np.zeros((BLOCKS, 256, len(found)), bool)
-        near = np.array([0, *(1 << np.arange(8))], np.uint8)
+        near = np.flatnonzero(np.bitwise_count(np.arange(256)) <= 2).astype(np.uint8)
         for block in range(BLOCKS):
             for change in near:
                 blocks[block, prints[:, block] ^ change, np.arange(len(found))] = True
@@ -117,13 +133,8 @@ class BenchmarkIndex:
                 continue
             sums = _bit_sums(runs) if sums is None else sums
             prints = _fingerprints(sums[starts + width] - sums[starts])
-            looked_up = items.blocks[0, prints[:, 0]]
-            for block in range(1, BLOCKS):
-                looked_up = looked_up | items.blocks[block, prints[:, block]]
-            window, item = np.nonzero(looked_up)
-            distance = np.bitwise_count(prints[window] ^ items.prints[item]).sum(axis=1)
-            near = distance <= radius
-            for w, i, d in sorted(zip(window[near], item[near], distance[near].tolist()), key=lambda x: x[2]):
+            window, item, distance = items.near(prints, radius)
+            for w, i, d in sorted(zip(window, item, distance.tolist()), key=lambda x: x[2]):
                 if (i, length) in best and best[i, length]["similarity"] == 1.0:
                     continue
                 start = int(starts[w])

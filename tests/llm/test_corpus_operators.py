@@ -110,13 +110,21 @@ def test_documents_shorter_than_an_item_are_compared_whole():
     assert search(" ".join(words[:40])) == [] and search(" ".join(words[:3])) == []
 
 
-def test_fingerprints_within_the_radius_share_a_block():
+def test_fingerprints_within_the_radius_are_looked_up():
+    (items,) = benchmarks.BenchmarkIndex([(1, PROSE)])._lengths.values()
     rng = np.random.default_rng(1)
     for _ in range(300):
-        one = rng.integers(0, 256, 8, dtype=np.uint8)
-        bits = np.unpackbits(one)
+        bits = np.unpackbits(items.prints[0])
         bits[rng.choice(64, benchmarks.RADIUS, replace=False)] ^= 1
-        assert (np.bitwise_count(np.packbits(bits) ^ one) <= 1).any()
+        window, item, distance = items.near(np.packbits(bits)[None], benchmarks.RADIUS)
+        assert (window.tolist(), item.tolist(), distance.tolist()) == ([0], [0], [benchmarks.RADIUS])
+
+
+def test_similar_passages_with_distant_fingerprints_are_found():
+    words = PROSE.split()[:59]
+    index = benchmarks.BenchmarkIndex([(1, " ".join(words))])
+    (leak,) = index.search(next(benchmarks.text_words([" ".join([*words[:23], "other38", *words[24:]])])))
+    assert (leak["distance"], leak["similarity"]) == (18, 50 / 60)
 
 
 def test_languages_are_told_apart_and_letterless_texts_are_not(spark, none):

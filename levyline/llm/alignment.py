@@ -40,7 +40,7 @@ BYTE_LEVEL_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Bytes of text aligned at a time, unless a single text is longer.
 SLICE = 1 << 20
-#: Distinct pairs that a task gathers before it hands on their counts.
+#: Links read at a time, and distinct pairs that a task gathers before it hands on their counts.
 GATHERED = 1_000_000
 COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 
@@ -87,8 +87,8 @@ class TokenPair:
             whole &= [content[a:b] == b" " + t for a, b, t in zip(ends, ends[1:], texts)]
         return [pc.if_else(pa.array(whole), ids, pa.scalar([], ids.type)) for ids in coded]
 
-    def align(self, texts: list[bytes]) -> tuple[list[np.ndarray], list[str], list[pa.ListArray]]:
-        """For each text: the counts named in ``COUNTS``, the digest of its groups, and the ids that end together."""
+    def align(self, texts: list[bytes]) -> tuple[list[np.ndarray], list[str], list[pa.Array]]:
+        """For each text: the counts named in ``COUNTS``, the digest of its groups, and the ids that end together, packed."""
         sides, n = [], len(texts)
         for ids, lengths in zip(self._tokens(texts), self._lengths):
             doc, flat = pc.list_parent_indices(ids).to_numpy(), pc.list_flatten(ids).to_numpy()
@@ -101,10 +101,15 @@ class TokenPair:
         last = [links[name].to_numpy() for name in "ab"]
         per_doc = np.bincount(sides[0][0][last[0]], minlength=n)
         sizes = [np.bincount(doc, minlength=n) for doc, _, _ in sides]
-        offsets = pa.array(np.append(0, np.cumsum(per_doc)), pa.int32())
-        linked = [pa.ListArray.from_arrays(offsets, pa.array(flat[at], pa.int32())) for (_, flat, _), at in zip(sides, last)]
+        linked = [self._packed(flat[at], per_doc) for (_, flat, _), at in zip(sides, last)]
         return [*sizes, per_doc, per_doc], self._digests([flat for _, flat, _ in sides], last, sizes[0] + sizes[1]), linked
 
+    def _packed(self, ids: np.ndarray, sizes: np.ndarray) -> pa.Array:
+        """One binary cell of ids for each text; two bytes an id where both vocabularies are small enough."""
+        ids = ids.astype(np.uint16 if max(map(len, self._lengths)) <= 2**16 else np.uint32)
+        ends = np.append(0, np.cumsum(sizes * ids.itemsize)).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(ids)])
+
     def _digests(self, ids: list[np.ndarray], last: list[np.ndarray], sizes: np.ndarray) -> list[str]:
         """SHA-256 of each text's groups, written as ``a1,a2|b1;a3|b2,b3``.
 
@@ -131,18 +136,29 @@ def token_pair(byte_level: bytes, pieces: bytes) -> TokenPair:
     return TokenPair(byte_level, pieces)
 
 
-def _slices(texts: list[bytes]) -> Iterator[slice]:
-    first, size = 0, 0
-    for i, text in enumerate(texts):
-        if size and size + len(text) > SLICE:
+def _slices(sizes: list[int], limit: int) -> Iterator[slice]:
+    """Cuts rows into runs of at most ``limit`` in all, unless a single row is larger."""
+    first, total = 0, 0
+    for i, size in enumerate(sizes):
+        if total and total + size > limit:
             yield slice(first, i)
-            first, size = i, 0
-        size += len(text)
-    yield slice(first, len(texts))
+            first, total = i, 0
+        total += size
+    yield slice(first, len(sizes))
+
+
+def _pairs(n_links: pa.Array, a: pa.Array, b: pa.Array) -> Iterator[tuple[slice, np.ndarray]]:
+    """The links of some rows at a time, each as one number: 2**32 times its first id plus its second."""
+    sizes = n_links.to_pylist()
+    for rows in _slices(sizes, GATHERED):
+        packed = [b"".join(x.as_py() for x in side[rows]) for side in (a, b)]
+        kind = np.uint16 if len(packed[0]) == 2 * sum(sizes[rows]) else np.uint32
+        first, second = (np.frombuffer(x, kind).astype(np.int64) for x in packed)
+        yield rows, first * 2**32 + second
 
 
 def aligned_tokens(docs: DataFrame, byte_level_path: str, piece_path: str) -> DataFrame:
-    """Per document: token counts, groups, their digest, and the ids ``a`` and ``b`` of tokens that end together.
+    """Per document: token counts, groups, their digest, and the packed ids ``a`` and ``b`` of tokens that end together.
 
     Both tokenizer files are read where the job is started and sent to the
     executors, a few megabytes at most.
@@ -158,57 +174,52 @@ def aligned_tokens(docs: DataFrame, byte_level_path: str, piece_path: str) -> Da
         pair = token_pair(*sent.value)
         for batch in batches:
             texts = [t.as_py() or b"" for t in batch.column("text").cast(pa.binary())]
-            for part in _slices(texts):
+            for part in _slices([len(t) for t in texts], SLICE):
                 counts, digests, linked = pair.align(texts[part])
                 columns = [batch.column("doc_id")[part], *(pa.array(c, pa.int64()) for c in counts), pa.array(digests, pa.string())]
                 yield pa.RecordBatch.from_arrays([*columns, *linked], names)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     longs = ", ".join(f"{c} long" for c in COUNTS)
-    return docs.select("doc_id", "text").mapInArrow(align, f"doc_id {kind}, {longs}, groups_sha256 string, a array<int>, b array<int>")
+    return docs.select("doc_id", "text").mapInArrow(align, f"doc_id {kind}, {longs}, groups_sha256 string, a binary, b binary")
 
 
 def pair_counts(aligned: DataFrame) -> DataFrame:
-    """(a, b, n, best): how many links hold each id pair, and whether no other pair of ``b`` has more."""
+    """(pair, n, best): how many links hold each pair of ids, and whether none with the same second id has more."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, rows = [], 0
-
-        def merged() -> pa.Table:
-            return pa.concat_tables(found).group_by(["a", "b"], use_threads=False).aggregate([("n", "sum")]).rename_columns(["a", "b", "n"])
-
+        known = pa.table({"pair": pa.array([], pa.int64()), "n": pa.array([], pa.int64())})
         for batch in batches:
-            a, b = (pc.list_flatten(batch.column(c)) for c in "ab")
-            found.append(pa.table({"a": a, "b": b, "n": pa.array(np.ones(len(a), np.int64))}))
-            rows += len(a)
-            if rows > GATHERED:
-                found = [merged()]
-                rows = 0
-                if len(found[0]) > GATHERED:
-                    yield from found.pop().to_batches()
-        if found:
-            yield from merged().to_batches()
-
-    partial = aligned.select("a", "b").mapInArrow(count, "a int, b int, n long")
-    counts = partial.groupBy("a", "b").agg(F.sum("n").alias("n"))
-    return counts.withColumn("best", F.col("n") == F.max("n").over(Window.partitionBy("b")))
+            for _, pairs in _pairs(*batch.columns):
+                new = pa.table({"pair": pairs}).group_by("pair", use_threads=False).aggregate([([], "count_all")])
+                known = pa.concat_tables([known, new.rename_columns(["pair", "n"])]).group_by("pair", use_threads=False)
+                known = known.aggregate([("n", "sum")]).rename_columns(["pair", "n"])
+                if len(known) > GATHERED:
+                    yield from known.to_batches()
+                    known = known[:0]
+        yield from known.to_batches()
+
+    partial = aligned.select("n_links", "a", "b").mapInArrow(count, "pair long, n long")
+    counts = partial.groupBy("pair").agg(F.sum("n").alias("n"))
+    return counts.withColumn("best", F.col("n") == F.max("n").over(Window.partitionBy(F.col("pair") % 2**32)))
 
 
 def score_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
-    """Replace the linked ids by n_best, the links whose pair is its ``b``'s commonest, and count_sum over all links."""
-    table = counts.select((F.col("a") * F.lit(2**32) + F.col("b")).alias("pair"), "n", "best").toArrow().sort_by("pair")
+    """Replace the linked ids by n_best, the links whose pair is its second id's commonest, and count_sum over all links."""
+    table = counts.toArrow().sort_by("pair")
     sent = aligned.sparkSession.sparkContext.broadcast([table[c].to_numpy() for c in ("pair", "n", "best")])
 
-    def score(a: pa.Array, b: pa.Array) -> pa.Array:
-        pairs, n, best = sent.value
-        doc = pc.list_parent_indices(a).to_numpy()
-        own = pc.list_flatten(a).to_numpy().astype(np.int64) * 2**32 + pc.list_flatten(b).to_numpy()
-        at = np.searchsorted(pairs, own)
-        ends = np.append(0, np.cumsum(np.bincount(doc, minlength=len(a))))
-        sums = [np.diff(np.append(0, np.cumsum(values[at].astype(np.int64)))[ends]) for values in (best, n)]
-        return pa.StructArray.from_arrays([pa.array(s, pa.int64()) for s in sums], ["n_best", "count_sum"])
-
-    scored = aligned.withColumn("_score", F.arrow_udf(score, "n_best long, count_sum long")("a", "b"))
+    def score(n_links: pa.Array, a: pa.Array, b: pa.Array) -> pa.Array:
+        known, n, best = sent.value
+        sums = [[], []]
+        for rows, pairs in _pairs(n_links, a, b):
+            at = np.searchsorted(known, pairs)
+            ends = np.append(0, np.cumsum(n_links[rows].to_numpy()))
+            for found, values in zip(sums, (best, n)):
+                found.append(np.diff(np.append(0, np.cumsum(values[at], dtype=np.int64))[ends]))
+        return pa.StructArray.from_arrays([pa.array(np.concatenate(s)) for s in sums], ["n_best", "count_sum"])
+
+    scored = aligned.withColumn("_score", F.arrow_udf(score, "n_best long, count_sum long")("n_links", "a", "b"))
     return scored.select("doc_id", *COUNTS, "_score.n_best", "_score.count_sum", "groups_sha256")
 
 

@@ -40,7 +40,9 @@ BLOCKS = 8
 RADIUS = 3 * BLOCKS - 1
 SLICE = 20_000
 #: Pairs of a window and an item that are looked up at a time.
-PAIRS = 1 << 22
+PAIRS = 1 << 19
+#: Windows of a text that are fingerprinted at a time.
+WINDOWS = 4096
 FOUND = "array<struct<item_id:long,start_word:long,end_word:long,distance:int,similarity:double>>"
 
 
@@ -67,6 +69,17 @@ def weighted_jaccard(a: Counter, b: Counter) -> float:
     return sum((a & b).values()) / max(1, sum((a | b).values()))
 
 
+def _window_fingerprints(runs: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """Fingerprints of the windows of ``width`` shingles at ``starts``; only their own parts of the text are summed."""
+    cuts = np.flatnonzero(np.diff(starts) > width) + 1
+    found = []
+    for near in np.split(starts, cuts):
+        for some in np.split(near, range(WINDOWS, len(near), WINDOWS)):
+            sums = _bit_sums(runs[some[0] : some[-1] + width])
+            found.append(_fingerprints(sums[some - some[0] + width] - sums[some - some[0]]))
+    return np.concatenate(found)
+
+
 @dataclass
 class _Length:
     """Items of one length: their fingerprints, and which of them each block value looks up."""
@@ -124,16 +137,14 @@ class BenchmarkIndex:
             return []
         held = np.zeros(len(runs) + 1, np.int64)
         held[hits + 1] = 1
-        held, sums, best = np.cumsum(held), None, {}
+        held, best = np.cumsum(held), {}
         for length, items in self._lengths.items():
             size = length - WORDS + 1
             width = min(size, len(runs))
             starts = np.flatnonzero(held[width:] - held[:-width] >= similarity * size)
             if not len(starts):
                 continue
-            sums = _bit_sums(runs) if sums is None else sums
-            prints = _fingerprints(sums[starts + width] - sums[starts])
-            window, item, distance = items.near(prints, radius)
+            window, item, distance = items.near(_window_fingerprints(runs, starts, width), radius)
             for w, i, d in sorted(zip(window, item, distance.tolist()), key=lambda x: x[2]):
                 if (i, length) in best and best[i, length]["similarity"] == 1.0:
                     continue

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from levyline.llm.common import read_table, stored
+from levyline.llm.common import read_table, scratch, stored
 
 MIN_CHARS = 10
 FILTER_BITS = 28
@@ -152,11 +152,11 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFram
     which of its lines go. Spark sends these hashes to the texts while they are
     few and shuffles both by document when they are not.
     """
-    suspects = stored(suspected_lines(docs, min_chars), "lines")
-    first = suspects.groupBy("key").agg(F.min("doc_id").alias("_first"), F.max("doc_id").alias("_last")).where("_first < _last")
-    first = stored(first, "lines")
-    later = suspects.join(first.drop("_last"), "key").where("doc_id > _first")
-    dropped = stored(later.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("hash").alias("_gone")), "lines")
+    with scratch(docs.sparkSession, "lines") as store:
+        suspects = store(suspected_lines(docs, min_chars))
+        first = suspects.groupBy("key").agg(F.min("doc_id").alias("_first"), F.max("doc_id").alias("_last")).where("_first < _last")
+        later = suspects.join(store(first).drop("_last"), "key").where("doc_id > _first")
+        dropped = stored(later.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("hash").alias("_gone")), "lines")
 
     def rewrite(texts: pa.Array, hashes: pa.Array) -> pa.Array:
         out = []

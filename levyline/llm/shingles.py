@@ -14,7 +14,7 @@ import numpy as np
 BLANKS = b" \t\n\x0b\x0c\r"
 PUNCTUATION = bytes(c for c in range(33, 127) if not chr(c).isalnum())
 #: Bytes of text hashed at a time, unless a single text is longer.
-CHUNK = 2_000_000
+CHUNK = 500_000
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)

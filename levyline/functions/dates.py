@@ -122,10 +122,9 @@ def filing_period(d: Column | str, frequency: str = "Quarterly") -> Column:
     raise ValueError(f"unknown filing frequency {frequency!r}; use Quarterly, Monthly or Annual")
 
 
-def quarter_end(period: Column | str) -> Column:
-    """Last day of a ``yyyy_Qn`` period."""
+def period_end(period: Column | str) -> Column:
+    """Last day of a filing period key, whatever its frequency; null for any other text."""
     p = col_of(period)
-    year = F.substring(p, 1, 4).try_cast("int")
-    q = F.substring(p, 7, 1).try_cast("int")
-    first = F.make_date(year, q * 3 - 2, F.lit(1))
-    return F.date_sub(F.add_months(first, 3), 1)
+    number = F.substring(p, 7, 2).try_cast("int")
+    last_month = F.when(p.rlike("^[0-9]{4}_Q[1-4]$"), number * 3).when(p.rlike("^[0-9]{4}_M[0-9]{2}$"), number).when(p.rlike("^[0-9]{4}$"), 12)
+    return F.last_day(F.make_date(F.substring(p, 1, 4).try_cast("int"), last_month, F.lit(1)))

@@ -92,33 +92,22 @@ def device_schedule(machine_map: DataFrame) -> DataFrame:
 
 
 def _segments(rows: DataFrame, key: str, lo: str, hi: str) -> DataFrame:
-    """Cut each key's date range at every row bound.
+    """Cut each key's date range at every row bound: (key, seg_from, seg_to, in_force), without gaps' empty segments.
 
-    Returns (key, seg_from, seg_to): consecutive, non-overlapping segments
-    between distinct bounds, where bounds are every ``lo`` and every
-    ``hi`` + 1 day. A row then covers a segment wholly or not at all.
+    Bounds are every ``lo`` and every ``hi`` + 1 day, so a row covers a segment
+    wholly or not at all; ``in_force`` lists the rows that do. A key's rows are
+    few (its placements or rates), so they are gathered once and cut as an
+    array: no join of the table with itself, and no size estimate that grows
+    with each one.
     """
-    starts = rows.select(F.col(key), F.col(lo).alias("bound"))
-    ends = rows.filter(F.col(hi) < date_lit(OPEN_TO)).select(F.col(key), F.date_add(F.col(hi), 1).alias("bound"))
-    bounds = starts.unionByName(ends).distinct()
-    nxt = F.lead("bound").over(Window.partitionBy(key).orderBy("bound"))
-    return bounds.select(
-        F.col(key),
-        F.col("bound").alias("seg_from"),
-        F.coalesce(F.date_sub(nxt, 1), date_lit(OPEN_TO)).alias("seg_to"),
-    )
-
-
-def _in_force(segments: DataFrame, rows: DataFrame, key: str, lo: str, hi: str) -> DataFrame:
-    """Pair each segment with the rows covering it (same key, row window holds the segment)."""
-    s = segments.alias("s")
-    r = rows.alias("r")
-    cond = (
-        (F.col(f"s.{key}") == F.col(f"r.{key}"))
-        & (F.col(f"r.{lo}") <= F.col("s.seg_from"))
-        & (F.col(f"r.{hi}") >= F.col("s.seg_to"))
-    )
-    return s.join(r, cond, "inner")
+    gathered = rows.groupBy(key).agg(F.collect_list(F.struct(*[c for c in rows.columns if c != key])).alias("_rows"))
+    ends = F.transform(F.filter("_rows", lambda r: r[hi] < date_lit(OPEN_TO)), lambda r: F.date_add(r[hi], 1))
+    bounds = F.array_sort(F.array_distinct(F.concat(F.transform("_rows", lambda r: r[lo]), ends)))
+    cut = gathered.withColumn("_bounds", bounds).select(key, "_rows", "_bounds", F.posexplode("_bounds").alias("_i", "seg_from"))
+    seg_to = F.coalesce(F.date_sub(F.get("_bounds", F.col("_i") + 1), 1), date_lit(OPEN_TO))
+    cut = cut.select(key, "_rows", "seg_from", seg_to.alias("seg_to"))
+    covering = F.filter("_rows", lambda r: (r[lo] <= F.col("seg_from")) & (r[hi] >= F.col("seg_to")))
+    return cut.select(key, "seg_from", "seg_to", covering.alias("in_force")).where(F.size("in_force") > 0)
 
 
 def device_segments(schedule: DataFrame) -> DataFrame:
@@ -127,19 +116,10 @@ def device_segments(schedule: DataFrame) -> DataFrame:
     The code is the one distinct code of the rows in force, null when
     several distinct codes (a null code counts as one) overlap there.
     """
-    segs = _segments(schedule, "device_id", "valid_from", "valid_to")
-    paired = _in_force(segs, schedule, "device_id", "valid_from", "valid_to")
-    code_key = F.coalesce(F.col("r.jurisdiction_code"), F.lit("\u0000"))
-    grouped = paired.groupBy(F.col("s.device_id").alias("device_id"), "s.seg_from", "s.seg_to").agg(
-        F.count_distinct(code_key).alias("codes"),
-        F.max("r.jurisdiction_code").alias("code"),
-    )
-    return grouped.select(
-        "device_id",
-        "seg_from",
-        "seg_to",
-        F.when(F.col("codes") == 1, F.col("code")).alias("jurisdiction_code"),
-    )
+    placed = schedule.select("device_id", "jurisdiction_code", "valid_from", "valid_to")
+    codes = F.array_distinct(F.transform("in_force", lambda r: r.jurisdiction_code))
+    code = F.when(F.size(codes) == 1, codes[0]).alias("jurisdiction_code")
+    return _segments(placed, "device_id", "valid_from", "valid_to").select("device_id", "seg_from", "seg_to", code)
 
 
 def rate_rows(jurisdiction_rates: DataFrame) -> DataFrame:
@@ -171,15 +151,9 @@ def rates_in_force(rates: DataFrame, on: Column) -> DataFrame:
 def rate_segment_rows(jurisdiction_rates: DataFrame) -> DataFrame:
     """Each jurisdiction's rate segments paired with the rate rows in force on them."""
     rows = valid_rate_rows(rate_rows(jurisdiction_rates))
-    segs = _segments(rows, "jurisdiction_code", "rate_effective_from", "rate_effective_to")
-    paired = _in_force(segs, rows, "jurisdiction_code", "rate_effective_from", "rate_effective_to")
-    return paired.select(
-        F.col("s.jurisdiction_code").alias("jurisdiction_code"),
-        "s.seg_from",
-        "s.seg_to",
-        "r.component",
-        "r.component_key",
-        "r.rate",
+    segments = _segments(rows, "jurisdiction_code", "rate_effective_from", "rate_effective_to")
+    return segments.select("jurisdiction_code", "seg_from", "seg_to", F.explode("in_force").alias("r")).select(
+        "jurisdiction_code", "seg_from", "seg_to", "r.component", "r.component_key", "r.rate"
     )
 
 
@@ -233,9 +207,12 @@ def rate_segments(jurisdiction_rates: DataFrame) -> DataFrame:
     )
 
 
-def latest_open_placement(schedule: DataFrame) -> DataFrame:
-    """Per device, the code of its rows with an open end; null when none or several distinct codes."""
-    open_rows = schedule.filter(F.col("valid_to") == date_lit(OPEN_TO))
+def latest_open_placement(machine_map: DataFrame) -> DataFrame:
+    """Per device, the code of its placements without an end date; null when none or several distinct codes.
+
+    A placement that ends on 9999-12-31 has an end date and isn't open.
+    """
+    open_rows = device_schedule(machine_map.filter(F.col("effective_to").isNull()))
     code_key = F.coalesce(F.col("jurisdiction_code"), F.lit("\u0000"))
     grouped = open_rows.groupBy("device_id").agg(
         F.count_distinct(code_key).alias("codes"), F.max("jurisdiction_code").alias("code")

@@ -43,19 +43,15 @@ def attach_segment(
     columns: list[str],
     prefix: str,
 ) -> DataFrame:
-    """Left range join: the segment of the same key whose [seg_from, seg_to] holds ``on_date``.
+    """Left join to the segment of the same key whose [seg_from, seg_to] holds ``on_date``.
 
-    Segments of one key never overlap, so each line matches at most once.
+    Each key is one row holding its segments as an array, in which the line's
+    date finds its own; segments of one key never overlap. So lines meet at
+    most one row each, by an equality on the key, and a small table stays
+    small enough to be sent to every task whatever it was built from.
     """
-    seg = segments.select(
-        F.col(segment_key).alias(f"{prefix}key"),
-        F.col("seg_from").alias(f"{prefix}from"),
-        F.col("seg_to").alias(f"{prefix}to"),
-        *[F.col(c) for c in columns],
-    )
-    cond = (
-        (F.col(line_key) == F.col(f"{prefix}key"))
-        & (on_date >= F.col(f"{prefix}from"))
-        & (on_date <= F.col(f"{prefix}to"))
-    )
-    return lines.join(seg, cond, "left").drop(f"{prefix}key", f"{prefix}from", f"{prefix}to")
+    held = F.struct("seg_from", "seg_to", *columns)
+    timeline = segments.groupBy(F.col(segment_key).alias(f"{prefix}key")).agg(F.array_sort(F.collect_list(held)).alias(f"{prefix}held"))
+    found = F.get(F.filter(f"{prefix}held", lambda s: (on_date >= s.seg_from) & (on_date <= s.seg_to)), F.lit(0))
+    joined = lines.join(timeline, F.col(line_key) == F.col(f"{prefix}key"), "left").withColumn(f"{prefix}in", found)
+    return joined.withColumns({c: F.col(f"{prefix}in.{c}") for c in columns}).drop(*(f"{prefix}{x}" for x in ("key", "held", "in")))

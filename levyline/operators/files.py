@@ -49,7 +49,7 @@ def file_load_audit(order_details: DataFrame, conformed: DataFrame, landed_files
     landed = landed_times(landed_files)
     x = conformed.join(landed, F.col("source_file") == F.col("_landed_name"), "left")
     landed_day = dates.utc_date("modified_at")
-    late = F.coalesce(landed_day > F.date_add(dates.quarter_end("filing_period"), close_lag_days), F.lit(False))
+    late = F.coalesce(landed_day > F.date_add(dates.period_end("filing_period"), close_lag_days), F.lit(False))
     per = x.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if("status_ok").alias("paid_lines"),

@@ -144,7 +144,7 @@ def rate_window_audit(jurisdiction_rates: DataFrame) -> DataFrame:
     valid = rows.filter(F.col("lo").isNotNull() & F.col("hi").isNotNull() & (F.col("lo") <= F.col("hi")))
     overlaps = _overlapping_pairs(valid).select(
         "jurisdiction_code", "component", F.lit("overlap").alias("finding"), F.col("b_lo").alias("from_date"),
-        F.col("a_hi").alias("to_date"), F.lit(None).cast(numbers.RATE).alias("rate"),
+        F.least("a_hi", "b_hi").alias("to_date"), F.lit(None).cast(numbers.RATE).alias("rate"),
     )
     gaps = _gaps(valid).select(
         "jurisdiction_code", "component", F.lit("gap").alias("finding"), "from_date", "to_date",

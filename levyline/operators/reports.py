@@ -182,7 +182,7 @@ def late_line_restatement(fact: DataFrame, landed_files: DataFrame, close_lag_da
     landed = landed_files.groupBy(F.col("file_name").alias("_file")).agg(F.max("modified_at").alias("_landed"))
     joined = fact.join(landed, F.col("source_file") == F.col("_file"), "inner")
     landed_day = dates.utc_date("_landed")
-    late = landed_day > F.date_add(dates.quarter_end("filing_period"), close_lag_days)
+    late = landed_day > F.date_add(dates.period_end("filing_period"), close_lag_days)
     return joined.filter(F.col("filing_period").isNotNull() & late).groupBy("filing_period", "jurisdiction_code").agg(
         F.count(F.lit(1)).alias("late_lines"),
         _m(F.sum("amount")).alias("late_sales"),

@@ -59,7 +59,7 @@ def flat_fact(spark: SparkSession, tables_dir: str, settings: TaxSettings = DEFA
     return fact.flat_fact(
         paid_orders(tables, settings),
         dims.sku_classes(tables.sku_tax_class()),
-        dims.latest_open_placement(dims.device_schedule(tables.machine_map())),
+        dims.latest_open_placement(tables.machine_map()),
         dims.rate_card(tables.jurisdiction_rates(), settings.flat_as_of),
         settings.state_rate,
     )

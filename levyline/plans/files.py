@@ -87,7 +87,7 @@ def quarterly_return(spark: SparkSession, tables_dir: str, settings: TaxSettings
 
     ``signoff_status`` is ``ready`` when line coverage reaches the threshold,
     every parity group is within tolerance and no critical exception is
-    open; otherwise ``hold``.
+    open; otherwise ``hold``. A period without parity groups is on hold too.
     """
     tables = TableFolder(spark, tables_dir)
     wide = order_tax_lines(tables, settings)
@@ -104,14 +104,14 @@ def quarterly_return(spark: SparkSession, tables_dir: str, settings: TaxSettings
     exc = quality.mapping_exceptions(wide).join(
         wide.select("source_file", "row_no", F.col("filing_period").alias("_exc_p")), ["source_file", "row_no"]
     ).groupBy("_exc_p").agg(F.count(F.lit(1)).alias("exceptions"))
-    par = parity_of(audit_wide(tables, settings), settings.parity_tolerance).groupBy(
+    par = parity_of(audit_wide(tables, settings), settings.parity_tolerance, settings.filing_frequency).groupBy(
         F.col("filing_period").alias("_par_p")
     ).agg(F.count(F.lit(1)).alias("parity_groups"), F.count_if("within").alias("parity_within"))
     x = ret.join(cov, F.col("filing_period").eqNullSafe(F.col("_cov_p")), "left")
     x = x.join(exc, F.col("filing_period").eqNullSafe(F.col("_exc_p")), "left")
     x = x.join(par, F.col("filing_period").eqNullSafe(F.col("_par_p")), "left")
     coverage_ok = F.col("line_coverage") >= F.lit(settings.coverage_threshold)
-    parity_ok = F.coalesce(F.col("parity_within") == F.col("parity_groups"), F.lit(True))
+    parity_ok = F.coalesce(F.col("parity_within") == F.col("parity_groups"), F.lit(False))
     open_exc = F.coalesce(F.col("exceptions"), F.lit(0))
     status = F.when(coverage_ok & parity_ok & (open_exc == 0), F.lit("ready")).otherwise(F.lit("hold"))
     return x.select(

@@ -20,7 +20,7 @@ FROM r WHERE lo IS NULL OR hi IS NULL
 UNION ALL SELECT code, comp, 'reversed', lo, hi, rate FROM r WHERE lo > hi
 UNION ALL SELECT code, comp, 'duplicate', lo, hi, rate FROM dups, range(CAST(n - 1 AS BIGINT))
 UNION ALL
-SELECT a.code, a.comp, 'overlap', b.lo, a.hi, CAST(NULL AS DECIMAL(9,6))
+SELECT a.code, a.comp, 'overlap', b.lo, least(a.hi, b.hi), CAST(NULL AS DECIMAL(9,6))
 FROM valid a JOIN valid b ON a.code IS NOT DISTINCT FROM b.code AND a.comp IS NOT DISTINCT FROM b.comp
   AND a.id < b.id AND b.lo <= a.hi AND a.lo <= b.hi
 UNION ALL

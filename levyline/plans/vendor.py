@@ -45,7 +45,9 @@ def audit_fact(spark: SparkSession, tables_dir: str, settings: TaxSettings = DEF
 
 def filing_parity(spark: SparkSession, tables_dir: str, settings: TaxSettings = DEFAULT) -> DataFrame:
     """Computed tax against the tax the machines collected, per period and jurisdiction."""
-    return audit.filing_parity(audit_wide(TableFolder(spark, tables_dir), settings), settings.parity_tolerance)
+    return audit.filing_parity(
+        audit_wide(TableFolder(spark, tables_dir), settings), settings.parity_tolerance, settings.filing_frequency
+    )
 
 
 def collected_vs_due_by_device(spark: SparkSession, tables_dir: str, settings: TaxSettings = DEFAULT) -> DataFrame:

@@ -61,6 +61,30 @@ def tax_lines(
     return add_component_tax(flag_mapping(x))
 
 
+def tax_lines_by_zip(
+    paid: DataFrame, classes: DataFrame, device_segments: DataFrame, zip_segments: DataFrame, rate_segments: DataFrame
+) -> DataFrame:
+    """The wide fact with the ZIP fallback: a line without a jurisdiction takes its ZIP's only one.
+
+    ``jurisdiction_source`` is ``placement``, ``zip`` or null. ``zip_segments``
+    are device segments of the placements as filled from their ZIP.
+    """
+    on_date = F.col("txn_date")
+    x = attach_jurisdiction(attach_class(paid, classes), device_segments, on_date)
+    by_zip = zip_segments.withColumnRenamed("jurisdiction_code", "zip_code")
+    x = attach_segment(x, by_zip, "device_id", "device_id", on_date, ["zip_code"], "_zip_")
+    source = F.when(F.col("jurisdiction_code").isNotNull(), "placement").when(F.col("zip_code").isNotNull(), "zip")
+    x = x.withColumns({"jurisdiction_source": source, "jurisdiction_code": F.coalesce("jurisdiction_code", "zip_code")})
+    return add_component_tax(flag_mapping(attach_rates(x, rate_segments, on_date)))
+
+
+def tax_total_as(lines: DataFrame, taxability: Column, name: str) -> DataFrame:
+    """Add column ``name``: the tax total of fact lines if they had another taxability, at the same rates."""
+    own = lines.withColumns({"_own_total": F.col("tax_total"), "_other_taxability": taxability})
+    taxed = add_component_tax(own, taxability="_other_taxability")
+    return taxed.withColumns({name: F.col("tax_total"), "tax_total": F.col("_own_total")}).drop("_own_total", "_other_taxability")
+
+
 def component_fact_columns(wide: DataFrame) -> DataFrame:
     """The fact's published columns."""
     return wide.select(*FACT_COLUMNS)

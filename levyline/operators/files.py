@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from levyline.functions import dates
+from levyline.functions import dates, numbers
 
 # File-name prefixes and suffixes of each landed source, compared ignoring case.
 ORDER_PREFIX = "order details_"
@@ -97,3 +97,20 @@ def duplicate_deliveries(order_details: DataFrame) -> DataFrame:
         same = same & F.col(f"a_{c}").eqNullSafe(F.col(f"b_{c}"))
     matched = left.join(rb, same, "inner").groupBy("file_a", "file_b", "lines").agg(F.count(F.lit(1)).alias("_matched"))
     return matched.filter(F.col("_matched") == F.col("lines")).select("file_a", "file_b", "lines")
+
+
+def surplus_files(order_details: DataFrame) -> DataFrame:
+    """Order files whose content another file has too: all of a group but its first by name."""
+    return duplicate_deliveries(order_details).select(F.col("file_b").alias("source_file")).distinct()
+
+
+def redelivery_correction(fact: DataFrame, surplus: DataFrame) -> DataFrame:
+    """Lines and tax per period and jurisdiction, what surplus files added, and the tax without them."""
+    extra = F.col("_surplus").isNotNull()
+    marked = fact.join(surplus.select(F.col("source_file").alias("_surplus")), F.col("source_file") == F.col("_surplus"), "left")
+    return marked.groupBy("filing_period", "jurisdiction_code").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("tax_total").cast(numbers.MONEY).alias("tax_due"),
+        F.count_if(extra).alias("surplus_lines"),
+        F.sum(F.when(extra, F.col("tax_total")).otherwise(0)).cast(numbers.MONEY).alias("surplus_tax"),
+    ).withColumn("corrected_tax", (F.col("tax_due") - F.col("surplus_tax")).cast(numbers.MONEY))

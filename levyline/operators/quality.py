@@ -354,22 +354,46 @@ def catalog_gaps(paid: DataFrame, gtins: DataFrame) -> DataFrame:
 
 
 def parity_against_filed(computed: DataFrame, filed: DataFrame, tolerance) -> DataFrame:
-    """Computed tax per (filing_period, jurisdiction_code) against filed totals, within ``tolerance``.
+    """Tax as filed against tax computed now, per (filing_period, jurisdiction_code), within ``tolerance``.
 
-    ``computed`` holds ``tax_due`` and ``filed`` holds ``tax_filed`` per
-    period and jurisdiction; a group on one side only compares with 0.
+    ``computed`` holds ``tax_due`` and ``filed`` holds ``tax_filed``; rows of
+    one key are added up. A key on one side only compares with 0. Lines
+    without a period or jurisdiction belong to no return and are left out.
     """
-    c = computed.groupBy(F.col("filing_period").alias("c_p"), F.col("jurisdiction_code").alias("c_j")).agg(
-        F.sum("tax_due").alias("computed")
-    )
-    f = filed.groupBy(F.col("filing_period").alias("f_p"), F.col("jurisdiction_code").alias("f_j")).agg(
-        F.sum("tax_filed").alias("filed")
-    )
-    both = c.join(f, F.col("c_p").eqNullSafe(F.col("f_p")) & F.col("c_j").eqNullSafe(F.col("f_j")), "full_outer")
-    delta = (F.coalesce("filed", F.lit(0)) - F.coalesce("computed", F.lit(0))).cast(numbers.MONEY)
-    return both.select(
-        F.coalesce("c_p", "f_p").alias("filing_period"), F.coalesce("c_j", "f_j").alias("jurisdiction_code"),
-        F.coalesce("computed", F.lit(0)).cast(numbers.MONEY).alias("computed"),
-        F.coalesce("filed", F.lit(0)).cast(numbers.MONEY).alias("filed"),
-        delta.alias("delta"), (F.abs(delta) <= F.lit(tolerance)).alias("within"),
-    )
+    key = ["filing_period", "jurisdiction_code"]
+    sums = lambda df, column, name: df.dropna(subset=key).groupBy(*key).agg(_m(F.sum(column)).alias(name))
+    both = sums(filed, "tax_filed", "tax_filed").join(sums(computed, "tax_due", "tax_now"), key, "full_outer")
+    delta = _m(F.coalesce("tax_now", F.lit(0)) - F.coalesce("tax_filed", F.lit(0)))
+    return both.select(*key, "tax_filed", "tax_now", delta.alias("delta"), (F.abs(delta) <= F.lit(tolerance)).alias("within"))
+
+
+def parity_gate(parity: DataFrame) -> DataFrame:
+    """One row: how many returns were compared, how many differ, and whether none does."""
+    differ = F.count_if(~F.col("within"))
+    return parity.agg(F.count(F.lit(1)).alias("returns"), differ.alias("to_amend"), (differ == 0).alias("passed"))
+
+
+def valid_gtin(gtin: Column) -> Column:
+    """Whether text is a GTIN-14: 14 digits whose sum, weighted 3 and 1 in turn from the left, is a multiple of 10."""
+    total = sum(F.substring(gtin, i + 1, 1).try_cast("int") * (3 if i % 2 == 0 else 1) for i in range(14))
+    return gtin.rlike("^[0-9]{14}$") & F.coalesce(total % 10 == 0, F.lit(False))
+
+
+def gtin_audit(product_catalog: DataFrame, exports: DataFrame) -> DataFrame:
+    """Invalid GTINs, GTINs of several SKUs, and pairs of SKU and GTIN sold that the catalog lacks.
+
+    ``exports`` are conformed vendor lines; ``lines`` counts those with the pair.
+    A SKU may have several GTINs, such as one for a multipack.
+    """
+    pair = ["sku", "gtin"]
+    listed = product_catalog.select(*[text.clean_or_null(c).alias(c) for c in pair]).dropna().distinct()
+    sold = exports.select(*pair).dropna().groupBy(*pair).agg(F.count(F.lit(1)).alias("lines"))
+    shared = listed.groupBy("gtin").agg((F.count(F.lit(1)) > 1).alias("shared"))
+    both = listed.withColumn("listed", F.lit(True)).join(sold, pair, "full_outer").join(shared, "gtin", "left")
+    findings = {
+        "bad_gtin": F.col("listed") & ~valid_gtin(F.col("gtin")),
+        "shared_gtin": F.col("listed") & F.col("shared"),
+        "not_in_catalog": F.col("listed").isNull(),
+    }
+    found = F.array_compact(F.array(*[F.when(test, F.lit(name)) for name, test in findings.items()]))
+    return both.select(F.explode(found).alias("finding"), *pair, F.coalesce("lines", F.lit(0)).alias("lines"))

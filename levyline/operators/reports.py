@@ -76,31 +76,45 @@ def _component_items() -> Column:
     return F.concat(F.filter(named, lambda s: s["rate"].isNotNull()), F.coalesce(others, F.slice(named, 1, 0)))
 
 
-def _component_rows(fact: DataFrame, extra: list[str]) -> DataFrame:
-    """One row per line and component with a rate in force (long form of the fact's rates)."""
-    return fact.select(*extra, F.explode(_component_items()).alias("_c")).select(
-        *extra, "_c.component", "_c.rate", numbers.money(F.col("_c.tax4")).alias("component_tax")
-    )
-
-
 def filing_lines(fact: DataFrame, frequency: str = "Quarterly") -> DataFrame:
     """Return data per filing period, jurisdiction and component.
 
     A line counts in every component it has a rate for. Exempt lines are
     exempt sales of every component; Local Only lines are exempt sales of
     the State component.
+
+    The common components are summed side by side, so a line stays one row;
+    only a component without a column of its own adds a row for its lines.
     """
     dated = fact.withColumn("filing_period", dates.filing_period("txn_date", frequency)).filter(
         F.col("filing_period").isNotNull() & F.col("jurisdiction_code").isNotNull()
     )
-    long = _component_rows(dated, ["filing_period", "jurisdiction_code", "amount", "taxability"])
-    is_exempt = (F.col("taxability") == EXEMPT) | ((F.col("taxability") == LOCAL_ONLY) & (F.col("component") == "State"))
-    exempt = F.sum(F.when(is_exempt, F.col("amount")).otherwise(F.lit(0)))
-    return long.groupBy("filing_period", "jurisdiction_code", "component").agg(
-        _m(F.sum("amount")).alias("gross_sales"),
-        _m(exempt).alias("exempt_sales"),
-        _m(F.sum("amount") - exempt).alias("taxable_sales"),
-        _m(F.sum("component_tax")).alias("tax"),
+    others = other_component_tax(F.col("amount"), F.col("taxability"))
+    own_row = F.array(F.lit(None).cast("struct<component:string,rate:decimal(9,6),tax4:decimal(18,4)>"))
+    columns = [f"{kind}_{c}" for kind in ("rate", "tax4") for c in COMPONENTS]
+    rows = dated.select(
+        "filing_period", "jurisdiction_code", "amount", "taxability", *columns, F.explode(F.concat(own_row, F.coalesce(others, F.slice(own_row, 1, 0)))).alias("other")
+    )
+    zero, exempt = F.lit(0).cast(numbers.MONEY), F.col("taxability") == EXEMPT
+
+    def sums(counts: Column, not_taxed: Column, tax4: Column) -> list[Column]:
+        total = lambda when, value: F.sum(F.when(when, value).otherwise(zero))
+        return [F.count_if(counts), total(counts, F.col("amount")), total(counts & not_taxed, F.col("amount")), total(counts, numbers.money(tax4))]
+
+    measures = {"other": sums(F.col("other").isNotNull(), exempt, F.col("other.tax4"))}
+    for c in COMPONENTS:
+        not_taxed = exempt | (F.col("taxability") == LOCAL_ONLY) if c == "state" else exempt
+        measures[c] = sums(F.col("other").isNull() & F.col(f"rate_{c}").isNotNull(), not_taxed, F.col(f"tax4_{c}"))
+    parts = ("lines", "gross", "exempt", "tax")
+    grouped = rows.groupBy("filing_period", "jurisdiction_code", F.col("other.component").alias("component")).agg(
+        *[m.alias(f"{part}_{c}") for c, found in measures.items() for part, m in zip(parts, found)]
+    )
+    names = {"other": F.col("component")} | {c: F.lit(COMPONENT_NAMES[c]) for c in COMPONENTS}
+    listed = F.array(*[F.struct(n.alias("component"), *[F.col(f"{part}_{c}").alias(part) for part in parts]) for c, n in names.items()])
+    found = grouped.select("filing_period", "jurisdiction_code", F.inline(F.filter(listed, lambda m: m.lines > 0)))
+    return found.select(
+        "filing_period", "jurisdiction_code", "component", _m(F.col("gross")).alias("gross_sales"), _m(F.col("exempt")).alias("exempt_sales"),
+        _m(F.col("gross") - F.col("exempt")).alias("taxable_sales"), _m(F.col("tax")).alias("tax"),
     )
 
 

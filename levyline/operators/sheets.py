@@ -201,30 +201,26 @@ def policy_drift(tmap: DataFrame, old: str, new: str) -> DataFrame:
     ).filter(F.col("change").isNotNull())
 
 
-def map_by_class(tmap: DataFrame, version: str | None = None) -> DataFrame:
-    """Taxability and rule code per class key of the map (the part of class_category before '/').
+def policy_by_class(tmap: DataFrame, version: str | None = None) -> DataFrame:
+    """The map's one row for each class: (map_class, class_category, map_taxability, map_rule_code).
 
-    A key whose rows disagree on (taxability, rule code) gets nulls and
-    ``conflicting`` true; ``version`` limits the map to one policy version.
+    A class finds a row by its whole ``class_category`` or by the part before
+    the first ``/``. Rows that agree in key, label and rule code are one; a
+    class that several different rows match has none, and is left out.
+    ``version`` limits the map to one policy version.
     """
     rows = tmap.filter(F.col("class_category").isNotNull())
     if version is not None:
         rows = rows.filter(F.col("tax_class_version") == version)
-    keyed = rows.select(
-        text.clean_or_null(F.split(F.col("class_category"), "/").getItem(0)).alias("map_class"),
-        "assumed_taxability", "rule_code",
-    ).distinct()
-    grouped = keyed.groupBy("map_class").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("assumed_taxability").alias("_t"), F.min("rule_code").alias("_r")
-    )
-    single = F.col("_n") == 1
-    return grouped.select(
-        "map_class", F.when(single, F.col("_t")).alias("map_taxability"), F.when(single, F.col("_r")).alias("map_rule_code"),
-        (~single).alias("map_conflicting"),
-    )
+    rows = rows.select("class_category", F.col("assumed_taxability").alias("map_taxability"), F.col("rule_code").alias("map_rule_code")).distinct()
+    names = F.array(F.col("class_category"), F.split("class_category", "/")[0])
+    names = F.array_compact(F.array_distinct(F.transform(names, lambda n: F.upper(text.clean_or_null(n)))))
+    found = rows.select(F.explode(names).alias("map_class"), F.struct("*").alias("row"))
+    single = found.groupBy("map_class").agg(F.count(F.lit(1)).alias("n"), F.min("row").alias("row")).where("n = 1")
+    return single.select("map_class", "row.*")
 
 
-def attach_taxability_map(lines: DataFrame, by_class: DataFrame, class_column: str = "class") -> DataFrame:
-    """Left-join lines to the map's taxability and rule code by their class, ignoring case and padding."""
-    key = F.upper(text.clean_or_null(F.col(class_column)))
+def attach_policy(lines: DataFrame, by_class: DataFrame, class_column: Column | str = "class") -> DataFrame:
+    """Left-join lines to their class's row of the policy map, ignoring case and padding."""
+    key = F.upper(text.clean_or_null(class_column))
     return lines.join(by_class, key == F.col("map_class"), "left").drop("map_class")

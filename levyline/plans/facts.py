@@ -63,3 +63,26 @@ def flat_fact(spark: SparkSession, tables_dir: str, settings: TaxSettings = DEFA
         dims.rate_card(tables.jurisdiction_rates(), settings.flat_as_of),
         settings.state_rate,
     )
+
+
+ZIP_FACT_COLUMNS = [
+    "source_file", "row_no", "txn_date", "filing_period", "device_id", "amount", "taxability", "jurisdiction_code",
+    "jurisdiction_source", "no_rate", "tax_total",
+]
+
+
+def zip_fallback_fact(
+    spark: SparkSession, tables_dir: str, allow_zip_fallback: bool = True, settings: TaxSettings = DEFAULT
+) -> DataFrame:
+    """The fact where devices without a jurisdiction take the only one of their ZIP, and the line records it."""
+    tables = TableFolder(spark, tables_dir)
+    schedule = dims.device_schedule(tables.machine_map())
+    by_zip = dims.zip_fallback(schedule)
+    taxed = fact.tax_lines_by_zip(
+        paid_orders(tables, settings),
+        dims.sku_classes(tables.sku_tax_class()),
+        dims.device_segments(schedule),
+        dims.device_segments(by_zip if allow_zip_fallback else by_zip.limit(0)),
+        dims.rate_segments(tables.jurisdiction_rates()),
+    )
+    return taxed.select(*ZIP_FACT_COLUMNS)

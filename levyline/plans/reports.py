@@ -7,8 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from levyline.functions import numbers
-from levyline.operators import dimensions as dims, fact, reports
+from levyline.functions import numbers, text
+from levyline.functions.taxability import classify_label
+from levyline.operators import dimensions as dims, fact, files, quality, reports, sheets
 from levyline.plans.facts import flat_fact, order_tax_lines
 from levyline.settings import DEFAULT, TaxSettings
 from levyline.sources.tables import TableFolder
@@ -131,3 +132,36 @@ def device_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dims.device_segments(schedule).select(
         "device_id", F.col("seg_from").alias("segment_from"), F.col("seg_to").alias("segment_to"), "jurisdiction_code"
     )
+
+
+def policy_version_impact(
+    spark: SparkSession, tables_dir: str, old: str = "v3", new: str = "v4", settings: TaxSettings = DEFAULT
+) -> DataFrame:
+    """Tax per jurisdiction and class under two versions of the class policy.
+
+    A line whose class has no row or no label in a version keeps its own taxability there.
+    """
+    tables = TableFolder(spark, tables_dir)
+    tmap, lines = sheets.taxability_map(tables.workbook_rows()), order_tax_lines(tables, settings)
+    for version, name in ((old, "old_tax"), (new, "new_tax")):
+        lines = sheets.attach_policy(lines, sheets.policy_by_class(tmap, version))
+        label = F.when(F.col("map_taxability").isNotNull(), classify_label("map_taxability")).otherwise(F.col("taxability"))
+        lines = fact.tax_total_as(lines, label, name).drop("class_category", "map_taxability", "map_rule_code")
+    return lines.groupBy("jurisdiction_code", text.upper_key("class").alias("class")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("amount").cast(numbers.MONEY).alias("sales"),
+        F.sum("old_tax").cast(numbers.MONEY).alias("old_tax"),
+        F.sum("new_tax").cast(numbers.MONEY).alias("new_tax"),
+    ).withColumn("delta", (F.col("new_tax") - F.col("old_tax")).cast(numbers.MONEY))
+
+
+def redelivery_correction(spark: SparkSession, tables_dir: str, settings: TaxSettings = DEFAULT) -> DataFrame:
+    """Return figures with re-delivered order files counted once, and the tax that double counting had added."""
+    tables = TableFolder(spark, tables_dir)
+    return files.redelivery_correction(order_tax_lines(tables, settings), files.surplus_files(tables.order_details()))
+
+
+def filed_return_parity(spark: SparkSession, tables_dir: str, filed: DataFrame, settings: TaxSettings = DEFAULT) -> DataFrame:
+    """Each return as filed (filing_period, jurisdiction_code, tax_filed) against the tax computed now."""
+    now = _wide(spark, tables_dir, settings).withColumnRenamed("tax_total", "tax_due")
+    return quality.parity_against_filed(now, filed, settings.parity_tolerance)

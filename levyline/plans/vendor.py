@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from levyline.operators import audit, conform, dimensions as dims
+from levyline.operators import audit, conform, dimensions as dims, quality, sheets
 from levyline.settings import DEFAULT, TaxSettings
 from levyline.sources.tables import TableFolder
 
@@ -19,7 +19,9 @@ def conformed_exports(tables: TableFolder, settings: TaxSettings = DEFAULT, raw:
     return conform.conform_device_exports(raw if raw is not None else tables.device_exports(), settings)
 
 
-def audit_wide(tables: TableFolder, settings: TaxSettings = DEFAULT, raw: DataFrame | None = None) -> DataFrame:
+def audit_wide(
+    tables: TableFolder, settings: TaxSettings = DEFAULT, raw: DataFrame | None = None, policy: DataFrame | None = None
+) -> DataFrame:
     """Wide audit fact of vendor export lines, with collected tax and helper columns kept."""
     return audit.audit_lines(
         conformed_exports(tables, settings, raw),
@@ -30,6 +32,7 @@ def audit_wide(tables: TableFolder, settings: TaxSettings = DEFAULT, raw: DataFr
         dims.device_segments(dims.device_schedule(tables.machine_map())),
         dims.rate_segments(tables.jurisdiction_rates()),
         settings.broadcast_row_limit,
+        policy,
     )
 
 
@@ -43,6 +46,27 @@ def audit_fact(spark: SparkSession, tables_dir: str, settings: TaxSettings = DEF
     return audit.audit_fact_columns(audit_wide(TableFolder(spark, tables_dir), settings))
 
 
+POLICY_AUDIT_COLUMNS = [
+    "source_file", "row_no", "sku", "jurisdiction_code", "class_category", "taxability_final", "decision_path", "rule_code",
+    "eff_total_rate", "gross", "true_sales", "sales_tax_computed",
+]
+
+
+def policy_audit_fact(spark: SparkSession, tables_dir: str, version: str = "v4", settings: TaxSettings = DEFAULT) -> DataFrame:
+    """The audit fact with one version of the class policy map applied to lines that nothing else decides."""
+    tables = TableFolder(spark, tables_dir)
+    policy = sheets.policy_by_class(sheets.taxability_map(tables.workbook_rows()), version)
+    wide = audit_wide(tables, settings, policy=policy)
+    code = F.when(F.col("decision_path") == "product_rule", F.col("rule_code")).otherwise(F.col("map_rule_code"))
+    return wide.withColumn("rule_code", code).select(*POLICY_AUDIT_COLUMNS)
+
+
+def gtin_audit(spark: SparkSession, tables_dir: str, settings: TaxSettings = DEFAULT) -> DataFrame:
+    """Invalid and shared GTINs of the catalog, and GTINs sold that it lacks."""
+    tables = TableFolder(spark, tables_dir)
+    return quality.gtin_audit(tables.product_catalog(), conformed_exports(tables, settings))
+
+
 def filing_parity(spark: SparkSession, tables_dir: str, settings: TaxSettings = DEFAULT) -> DataFrame:
     """Computed tax against the tax the machines collected, per period and jurisdiction."""
     return audit.filing_parity(

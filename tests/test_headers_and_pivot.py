@@ -60,7 +60,7 @@ def test_lines_join_the_map_by_class(spark):
     )
     lines = spark.createDataFrame([(1, " candy "), (2, "Water"), (3, None)], "id int, class string")
     got = {r.id: (r.map_taxability, r.map_rule_code) for r in
-           sheets.attach_taxability_map(lines, sheets.map_by_class(tmap)).collect()}
+           sheets.attach_policy(lines, sheets.policy_by_class(tmap)).collect()}
     assert got == {1: ("Local Only", "FLOUR"), 2: (None, None), 3: (None, None)}
-    v3 = {r.id: r.map_taxability for r in sheets.attach_taxability_map(lines, sheets.map_by_class(tmap, "v3")).collect()}
+    v3 = {r.id: r.map_taxability for r in sheets.attach_policy(lines, sheets.policy_by_class(tmap, "v3")).collect()}
     assert v3[2] == "Exempt"

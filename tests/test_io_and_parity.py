@@ -48,7 +48,7 @@ def test_parity_against_filed_totals(spark):
     got = {(r.filing_period, r.jurisdiction_code): (r.delta, r.within)
            for r in quality.parity_against_filed(computed, filed, Decimal("0.02")).collect()}
     assert got == {
-        ("2025_Q4", "80104"): (Decimal("0.02"), True),
-        ("2025_Q4", "80124"): (Decimal("0.03"), False),
-        ("2025_Q3", "80104"): (Decimal("1.00"), False),
+        ("2025_Q4", "80104"): (Decimal("-0.02"), True),
+        ("2025_Q4", "80124"): (Decimal("-0.03"), False),
+        ("2025_Q3", "80104"): (Decimal("-1.00"), False),
     }

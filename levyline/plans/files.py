@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -125,46 +128,62 @@ def quarterly_return(spark: SparkSession, tables_dir: str, settings: TaxSettings
 ARCHIVED_REFERENCE_TABLES = (SKU_TAX_CLASS, MACHINE_MAP, JURISDICTION_RATES)
 
 
-def _write_partition(df: DataFrame, path: str, filing_period: str, version: str) -> None:
-    """Replace one period and version; a result without rows leaves the period empty, not as it was."""
-    df.drop("filing_period").write.mode("overwrite").parquet(f"{path}/filing_period={filing_period}/version={version}")
-
-
 def archive_period(
     tables: TableFolder, filing_period: str, version: str, archive_dir: str, settings: TaxSettings = DEFAULT
 ) -> DataFrame:
-    """Write a period's fact, summary and the reference tables used, replacing only that period.
+    """Archive a period's fact, summary and the reference tables used.
 
-    Returns one row per archived table, counted by reading the archive back.
+    Everything is written to a new folder. Only then one row in the archive's
+    manifest makes that folder the current one of the period and version, so a
+    run that dies before leaves the earlier archive as it was, and readers
+    never see half of a new one. Returns one row per archived table, counted by
+    reading the archive back.
     """
-    wide = order_tax_lines(tables, settings).filter(F.col("filing_period") == filing_period)
-    stamped = {
-        "component_fact": component_fact_columns(wide),
-        "jurisdiction_period_summary": reports.jurisdiction_period_summary(wide),
-    }
+    spark, root = tables.spark, archive_dir.rstrip("/")
+    run = f"{root}/runs/{uuid.uuid4().hex}"
+    fact = component_fact_columns(order_tax_lines(tables, settings).filter(F.col("filing_period") == filing_period))
+    fact.write.parquet(f"{run}/component_fact")
+    reports.jurisdiction_period_summary(spark.read.parquet(f"{run}/component_fact")).write.parquet(f"{run}/jurisdiction_period_summary")
     for name in ARCHIVED_REFERENCE_TABLES:
-        stamped[name] = tables.read(name).withColumn("filing_period", F.lit(filing_period))
-    out = None
-    for name, df in stamped.items():
-        path = f"{archive_dir.rstrip('/')}/{name}"
-        _write_partition(df, path, filing_period, version)
-        back = read_archive(tables.spark, archive_dir, name, filing_period, version)
+        tables.read(name).write.parquet(f"{run}/{name}")
+
+    earlier = _manifest(spark, root)
+    number = 0 if earlier is None else earlier.agg(F.max("number")).first()[0] + 1
+    entry = spark.createDataFrame([(filing_period, version, number, run)], MANIFEST_COLUMNS)
+    entry.coalesce(1).write.mode("append").parquet(f"{root}/manifest")
+
+    out = []
+    for name in ("component_fact", "jurisdiction_period_summary", *ARCHIVED_REFERENCE_TABLES):
         tax = {"component_fact": "tax_total", "jurisdiction_period_summary": "tax_due"}.get(name)
         tax_sum = F.sum(tax).cast(numbers.MONEY) if tax else F.lit(None).cast(numbers.MONEY)
-        row = back.agg(F.count(F.lit(1)).alias("rows"), tax_sum.alias("tax_sum")).select(
-            F.lit(filing_period).alias("filing_period"), F.lit(version).alias("version"), F.lit(name).alias("table_name"),
-            "rows", "tax_sum",
-        )
-        out = row if out is None else out.unionByName(row)
-    return out
+        counted = spark.read.parquet(f"{run}/{name}").agg(F.count(F.lit(1)).alias("rows"), tax_sum.alias("tax_sum"))
+        named = {"filing_period": filing_period, "version": version, "table_name": name}
+        out.append(counted.select(*[F.lit(v).alias(c) for c, v in named.items()], "rows", "tax_sum"))
+    return reduce(DataFrame.unionByName, out)
+
+
+MANIFEST_COLUMNS = "filing_period string, version string, number bigint, folder string"
+
+
+def _manifest(spark: SparkSession, root: str) -> DataFrame | None:
+    """Every archive ever completed under ``root``, numbered in order; None before the first."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/manifest")
+    if not path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(path):
+        return None
+    return spark.read.schema(MANIFEST_COLUMNS).parquet(f"{root}/manifest")
 
 
 def read_archive(spark: SparkSession, archive_dir: str, name: str, filing_period: str, version: str | None = None) -> DataFrame:
-    """An archived table's rows for one period (and version), partitions pruned by the path filter."""
-    df = spark.read.parquet(f"{archive_dir.rstrip('/')}/{name}").filter(F.col("filing_period") == filing_period)
-    if version is not None:
-        df = df.filter(F.col("version") == version)
-    return df
+    """An archived table of one period, as last archived (under ``version``, if given)."""
+    done = _manifest(spark, archive_dir.rstrip("/"))
+    if done is not None:
+        done = done.filter(F.col("filing_period") == filing_period)
+        if version is not None:
+            done = done.filter(F.col("version") == version)
+        done = done.orderBy(F.desc("number"), F.desc("folder")).first()
+    if done is None:
+        raise ValueError(f"no archive of {filing_period} {version or ''} in {archive_dir}")
+    return spark.read.parquet(f"{done['folder']}/{name}")
 
 
 def period_archive(
@@ -199,8 +218,7 @@ def rerun_period(
         "new_tax_due", delta.alias("delta"),
         ((delta != 0) | ~F.col("old_lines").eqNullSafe(F.col("new_lines"))).alias("changed"),
     )
-    # The comparison reads the archive that is about to be replaced, so it is
-    # written out first; reading it back cuts the lineage to the old files.
+    # The comparison is written before the restated archive, so it shows what was filed until now.
     saved = storage.run_folder(spark, "restatement")
     comparison.write.parquet(saved)
     archive_period(tables, filing_period, new_version or version, archive_dir, settings).collect()

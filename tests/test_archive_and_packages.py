@@ -3,6 +3,7 @@
 import os
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from levyline.operators import quality
@@ -62,3 +63,16 @@ def test_quarterly_return_totals_match_the_summary(spark, sf01):
     assert {k: v.tax_due for k, v in package.items()} == per_period
     assert all(v.signoff_status in ("ready", "hold") for v in package.values())
     assert all(v.signoff_status == "hold" for v in package.values() if not v.coverage_passed)
+
+
+def test_a_run_that_dies_half_way_leaves_the_archive_readable(spark, sf001, scratch_dir, monkeypatch):
+    archive, tables = os.path.join(scratch_dir, "archive"), TableFolder(spark, sf001)
+    files.archive_period(tables, "2025_Q3", "v1", archive)
+    before = spark_rows(files.read_archive(spark, archive, "component_fact", "2025_Q3", "v1"))
+    broken = tables.with_table("jurisdiction_rates", tables.jurisdiction_rates().withColumn("rate", F.raise_error(F.lit("made up")).cast("decimal(9,6)")))
+    for lost in (broken, TableFolder(spark, os.path.join(scratch_dir, "absent"))):
+        with pytest.raises(Exception):
+            files.archive_period(lost, "2025_Q3", "v1", archive)
+        assert spark_rows(files.read_archive(spark, archive, "component_fact", "2025_Q3", "v1")) == before
+    with pytest.raises(ValueError, match="no archive"):
+        files.read_archive(spark, archive, "component_fact", "2025_Q4")

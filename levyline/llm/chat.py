@@ -7,9 +7,11 @@ ending. All chances are counted from transcripts whose turns are known; the
 likeliest path of states (Viterbi) gives the turns.
 
 Defined results: a null or blank transcript has no turns; without labelled
-transcripts everything is one ``user`` turn; text that a marker precedes keeps
-everything after the marker. Columns that the functions add replace input
-columns of the same name.
+transcripts everything is one ``user`` turn. Only markers that were learned as a
+speaker's are taken off; "Note:" and the like stay in the text, and so does a
+marker too rare to be learned. The format's own marks are escaped where a text
+holds them, so nobody's words can end a turn or begin one. Columns that the
+functions add replace input columns of the same name.
 """
 
 from __future__ import annotations
@@ -25,8 +27,10 @@ from pyspark.sql import functions as F
 
 ROLES = ("system", "user", "assistant")
 #: Distinct speaker markers that the model tells apart; rarer ones are one class.
-MARKERS = 500
-MARKER = re.compile(r"^\s*(?:[#*>\[(<|-]+\s*)?([A-Za-z][A-Za-z_ ]{0,24}?)\s*(?:[\])>|*]+\s*:?|:)\s*")
+MARKERS = 10_000
+#: A speaker's marker opens turns in this share of its lines and belongs to one role in this share; it is seen so often.
+SPEAKER_SHARE, SPEAKER_LINES = 0.9, 5
+MARKER = re.compile(r"^\s*(?:[#*>\[(<|-]+\s*)?([^\W\d_][^\W\d]*(?: [^\W\d]+){0,3})\s*(?:[\])>|*]+\s*:?|:)\s*")
 TURNS = "array<struct<role:string,text:string>>"
 
 
@@ -77,6 +81,18 @@ def learn_transcripts(labelled: DataFrame) -> dict[str, dict[str, dict[str, int]
     return model
 
 
+def speaker_markers(counts: dict[str, dict[str, int]]) -> set[str]:
+    """Markers that name a speaker, from how often each state showed each marker."""
+    seen: dict[str, dict[str, int]] = {}
+    for state, markers in counts.items():
+        for marker, n in markers.items():
+            found = seen.setdefault(marker, {})
+            for part in ("lines", state.rstrip("+"), *(["opens"] if state.endswith("+") else [])):
+                found[part] = found.get(part, 0) + n
+    enough = lambda found: min(found.get("opens", 0), max(found.get(r, 0) for r in ROLES)) >= SPEAKER_SHARE * found["lines"]
+    return {m for m, found in seen.items() if m not in ("", "blank") and found["lines"] >= SPEAKER_LINES and enough(found)}
+
+
 class TranscriptModel:
     def __init__(self, counts: dict[str, dict[str, dict[str, int]]]):
         self.states = [f"{role}{mark}" for role in ROLES for mark in ("+", "")]
@@ -88,11 +104,18 @@ class TranscriptModel:
             for kind in ("marker", "shape")
         }
         self._start[1::2] = -1e9
+        # A role that no labelled line had has no features to go by, and is never chosen.
+        unseen = [i for i, state in enumerate(self.states) if f"{state.rstrip('+')}+" not in counts["marker"]]
+        self._start[unseen] = self._next[:, unseen] = -1e9
         self._trained = bool(counts["next"])
+        self._speakers = speaker_markers(counts["marker"])
 
     @staticmethod
     def _logs(counts: dict[str, dict[str, int]], rows: list[str], columns: list) -> np.ndarray:
-        table = np.array([[counts.get(r, {}).get(c, 0) + 0.05 for c in columns] for r in rows])
+        """Log chances by row; a row with few counts leans towards what all rows show together."""
+        table = np.array([[counts.get(r, {}).get(c, 0) for c in columns] for r in rows], float)
+        common = table.sum(axis=0) + 0.05
+        table += common / common.sum()
         return np.log(table / table.sum(axis=1, keepdims=True))
 
     def path(self, lines: list[str]) -> list[str]:
@@ -123,7 +146,7 @@ class TranscriptModel:
             opens = state.endswith("+")
             if opens or not found:
                 marker = MARKER.match(line)
-                known = marker and marker[1].lower() in self._sees["marker"]
+                known = marker and marker[1].lower() in self._speakers
                 found.append({"role": state.rstrip("+"), "text": line[marker.end() :] if known else line})
             else:
                 found[-1]["text"] += "\n" + line
@@ -131,8 +154,9 @@ class TranscriptModel:
 
 
 def render_chat(turns: Column) -> Column:
-    """The canonical text of an array of (role, text)."""
-    return F.array_join(F.transform(turns, lambda t: F.concat(F.lit("<|im_start|>"), t.role, F.lit("\n"), t.text, F.lit("<|im_end|>\n"))), "")
+    """The canonical text of an array of (role, text); marks of the format inside a text begin with ``&lt;`` instead of ``<``."""
+    plain = lambda t: F.regexp_replace(t.text, r"<(\|im_(?:start|end)\|>)", r"&lt;$1")
+    return F.array_join(F.transform(turns, lambda t: F.concat(F.lit("<|im_start|>"), t.role, F.lit("\n"), plain(t), F.lit("<|im_end|>\n"))), "")
 
 
 def format_transcripts(transcripts: DataFrame, labelled: DataFrame, text: str = "transcript") -> DataFrame:

@@ -5,7 +5,8 @@ hexadecimal strings. Strings without such a sign are judged by two character
 models, one of random strings and one of ordinary words, which hold how likely
 each character follows another. A string whose characters are far likelier
 under the first model is a secret too. Both models are counted from labelled
-samples.
+samples; a fifth of them is held out to choose how much likelier, on average
+over its characters, that must be.
 
 Defined results: a null text counts as empty and has no spans; spans of one
 kind never overlap; a string that touches a pattern's span is not reported
@@ -30,8 +31,8 @@ HEX = r"[0-9a-f]{32,}"
 #: What the character models judge: unbroken strings of the characters that keys are written in.
 STRING = r"[A-Za-z0-9+/_=-]{20,}"
 KINDS = ("assign", "access", "hex", "random")
-#: How much likelier, as a natural logarithm, a string must be as a random one.
-MIN_LOG_RATIO = 12.0
+#: Share of held-out strings of either kind that may lie beyond the bound chosen for it.
+TAIL = 0.001
 SAMPLED_DOCS = 512
 SAMPLED_STRINGS = 4096
 CODES = 128
@@ -102,17 +103,32 @@ def log_ratio(string: Column, ratios: list[float]) -> Column:
     return F.aggregate(codes, start, step, lambda done: done["sum"])
 
 
-def find_secrets(docs: DataFrame, samples: DataFrame, text: str = "text", min_log_ratio: float = MIN_LOG_RATIO) -> DataFrame:
+def least_ratio(samples: DataFrame, ratios: list[float], tail: float = TAIL) -> float:
+    """The mean log-likelihood ratio a character from which a string counts as random.
+
+    It lies half-way between what nearly all ordinary strings stay below and
+    nearly all random ones stay above, and never below the former.
+    """
+    judged = samples.where(F.col("string").rlike(f"^{STRING}$"))
+    mean = log_ratio(F.col("string"), ratios) / F.length("string")
+    bound = lambda is_random, share: F.percentile_approx(F.when(F.col("is_random") == is_random, mean), share, 10_000)
+    ordinary, random = judged.agg(bound(False, 1 - tail), bound(True, tail)).first()
+    return max(ordinary or 0.0, ((ordinary or 0.0) + (random or 0.0)) / 2)
+
+
+def find_secrets(docs: DataFrame, samples: DataFrame, text: str = "text") -> DataFrame:
     """Add ``base_spans`` (by pattern) and ``all_spans``, each an ordered array of (start, kind, end, string)."""
-    ratios = log_ratios(samples)
+    held_out = F.pmod(F.xxhash64("string"), F.lit(5)) == 0
+    ratios = log_ratios(samples.where(~held_out))
     content = F.coalesce(F.col(text), F.lit(""))
     assign = F.filter(matches(content, ASSIGN, "assign"), lambda s: F.length(F.regexp_extract(s.string, ASSIGN, 2)) >= ASSIGN_MIN)
     base = F.array_sort(F.concat(assign, matches(content, ACCESS, "access"), matches(content, HEX, "hex")))
     found = docs.withColumn("base_spans", base)
     if ratios is None:
         return found.withColumn("all_spans", F.col("base_spans"))
+    least = least_ratio(samples.where(held_out), ratios)
     apart = lambda s: ~F.exists("base_spans", lambda b: (b.start < s.end) & (s.start < b.end))
-    added = F.filter(matches(content, STRING, "random"), lambda s: apart(s) & (log_ratio(s.string, ratios) >= min_log_ratio))
+    added = F.filter(matches(content, STRING, "random"), lambda s: apart(s) & (log_ratio(s.string, ratios) > least * F.length(s.string)))
     return found.withColumn("all_spans", F.array_sort(F.concat("base_spans", added)))
 
 
@@ -122,14 +138,25 @@ def spans_text(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s.kind), s.start, s.end)), ",")
 
 
+def identifiers(words: Column) -> Column:
+    """Names as code and paths write them, made of every three consecutive words of an array."""
+    runs = F.transform(F.sequence(F.lit(1), F.size(words) - 2, F.lit(3)), lambda i: F.slice(words, i, 3))
+
+    def styles(run: Column) -> Column:
+        title = F.transform(run, lambda w: F.initcap(w))
+        snake = F.concat_ws("_", run)
+        return F.array(snake, F.upper(snake), F.concat_ws("", title), F.concat_ws("", F.lower(run[0]), F.slice(title, 2, 2)), F.concat_ws("/", run), F.concat_ws("-", run))
+
+    return F.when(F.size(words) >= 3, F.flatten(F.transform(runs, styles)))
+
+
 def corpus_samples(docs: DataFrame) -> DataFrame:
-    """Labelled samples: random strings by construction, and the words and numbers of a bounded sample of documents."""
+    """Labelled samples: random strings by construction, and words and identifiers from a bounded sample of documents."""
     ordinary = F.regexp_replace(F.regexp_replace("text", ASSIGN, " "), f"{ACCESS}|{HEX}", " ")
-    words = sample_by_slots(docs, "doc_id", SAMPLED_DOCS).select(
-        F.explode(F.regexp_extract_all(ordinary, F.lit("[A-Za-z0-9]+(?:[_-][A-Za-z0-9]+)*"), F.lit(0))).alias("string")
-    )
+    words = sample_by_slots(docs, "doc_id", SAMPLED_DOCS).select(F.regexp_extract_all(ordinary, F.lit("[A-Za-z0-9]+"), F.lit(0)).alias("words"))
+    named = words.select(F.explode(F.concat("words", F.coalesce(identifiers(F.col("words")), F.array().cast("array<string>")))).alias("string"))
     return random_strings(docs.sparkSession).select("string", F.lit(True).alias("is_random")).unionByName(
-        words.select("string", F.lit(False).alias("is_random"))
+        named.select("string", F.lit(False).alias("is_random"))
     )
 
 

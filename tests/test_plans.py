@@ -23,7 +23,10 @@ def test_summary_scan_reads_only_needed_columns(spark, sf01):
 def test_audit_fact_matches_rules_on_products_not_lines(spark, sf01):
     plan = plan_of(vendor.audit_fact(spark, sf01))
     assert "CartesianProduct" not in plan
-    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    # Keywords are searched in Python, in each distinct product and never in the lines.
+    steps = plan.splitlines()
+    searches = [i for i, step in enumerate(steps) if "EvalPython" in step]
+    assert searches and all("ArrowEvalPython [search(" in steps[i] and "HashAggregate(keys=[class" in steps[i + 1] for i in searches)
 
 
 def test_fact_is_not_multiplied_by_rate_components(spark, sf01):

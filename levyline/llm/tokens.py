@@ -1,24 +1,35 @@
 """Exact token counts of whole texts, kept for every prefix.
 
-The tokenizer drops white space and never joins characters across it, so the
-count of a text is the count of the text before its last word plus that of the
-word. Going through a text once by this rule gives the exact count at the end
-of every word; a budget question is then a search in that array, and a prefix
-that ends inside a word needs only that piece to be encoded. Words repeat, so
-a Python worker encodes each distinct word once while its bounded cache lasts.
+The tokenizer merges pairs of neighbouring symbols by rank. What it makes of a
+prefix follows from what it makes of shorter ones: the last token of a prefix
+is the only vocabulary entry ending there that the merges keep apart from the
+last token before it. One pass over a word therefore gives the exact count at
+the end of each of its characters, and no prefix is ever encoded. White space
+is dropped and nothing is merged across it, so a text's counts are running sums
+over its words; truncation and budget questions are searches in them. Words
+repeat, so a Python worker keeps the counts of each distinct word while its
+bounded cache lasts.
 
 Defined results: a null text counts as empty, 0 bytes and 0 tokens. Special
 tokens written in a text are counted as the tokenizer's library does by
-default. A text without white space is one long word. Columns that the
-functions add replace input columns of the same name.
+default. A text without white space is one long word. A prefix never ends
+between a letter and its combining marks. Columns that the functions add
+replace input columns of the same name.
 """
 
 from __future__ import annotations
 
+import json
 import os
+import re
+from array import array
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import lru_cache
+from itertools import accumulate
+from unicodedata import combining, is_normalized
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -30,26 +41,154 @@ from levyline.llm.common import read_table
 TOKENIZER_FILE = "word_bpe_49k.json"
 LIMIT = 2048
 #: Distinct words whose counts a Python worker remembers; beyond that it starts anew.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
+#: Pairs of neighbouring tokens that a Python worker remembers; beyond that it starts anew.
+CACHED_PAIRS = 1_000_000
+NEVER = 1 << 60
+
+
+class Merges:
+    """The tokenizer's merges, asked which tokens can end a prefix."""
+
+    def __init__(self, model: dict):
+        self._end = model["end_of_word_suffix"]
+        pairs = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
+        self._ranks = {pair: rank for rank, pair in enumerate(pairs)}
+        self._made = {a + b: (a, b) for a, b in reversed(pairs)}
+        self._apart: dict[tuple[str, str], bool] = {}
+        self._rights: dict[str, list[tuple[str, int]]] = {}
+        self._lefts: dict[str, list[tuple[str, int]]] = {}
+        ends: dict[str, list[str | None]] = {}
+        for token in model["vocab"]:
+            if self._reached(token):
+                last = token.endswith(self._end)
+                ends.setdefault(token.removesuffix(self._end), [None, None])[last] = token
+        self._tokens = ahocorasick.Automaton()
+        for text, found in ends.items():
+            self._tokens.add_word(text, (len(text), *found))
+        self._tokens.make_automaton()
+        self.short = lru_cache(CACHED_WORDS)(lambda symbols: bytes(self.counts(symbols)))
+
+    def _edge(self, token: str, side: int) -> list[tuple[str, int]]:
+        """Symbols that stand at one edge of a token while it is merged, and the rank of the merge that ends each."""
+        known = (self._lefts, self._rights)[side]
+        if token not in known:
+            edge, until, symbol = [], NEVER, token
+            while True:
+                edge.append((symbol, until))
+                if symbol not in self._made:
+                    break
+                parts = self._made[symbol]
+                until, symbol = self._ranks[parts], parts[side]
+            known[token] = edge
+        return known[token]
+
+    def _crossed(self, left: str, right: str, before: int) -> bool:
+        """Whether a merge of a rank below ``before`` joins symbols of two neighbouring tokens.
+
+        Equal pairs merge from the left, so the left token's own merge wins a tie and the right one's loses it.
+        """
+        for a, a_until in self._edge(left, 1):
+            for b, b_until in self._edge(right, 0):
+                rank = self._ranks.get((a, b), NEVER)
+                if rank < before and rank < a_until and rank <= b_until:
+                    return True
+        return False
+
+    def _reached(self, token: str) -> bool:
+        """Whether the merges make this token of its own text."""
+        parts = self._made.get(token)
+        return parts is None or not self._crossed(*parts, self._ranks[parts])
+
+    def _follow(self, left: str, right: str) -> bool:
+        """Whether both tokens stay as they are side by side."""
+        if len(self._apart) > CACHED_PAIRS:
+            self._apart.clear()
+        found = self._apart[left, right] = not self._crossed(left, right, NEVER)
+        return found
+
+    def counts(self, symbols: str) -> list[int]:
+        """Tokens of every prefix of one piece of a word, from the empty one on."""
+        size, known = len(symbols) + 1, self._apart.get
+        # Up to each symbol: the last token and the count while the word goes on, and the count if it ends there.
+        lasts, inner, whole = [""] * size, [0] * size, [0] * size
+        for at, (length, inside, last) in self._tokens.iter(symbols):
+            end = at + 1
+            start = end - length
+            before = lasts[start]
+            if start and not before:
+                continue
+            if inside and not inner[end]:
+                if not start or (known((before, inside)) or (known((before, inside)) is None and self._follow(before, inside))):
+                    lasts[end], inner[end] = inside, inner[start] + 1
+            if last and not whole[end]:
+                if not start or (known((before, last)) or (known((before, last)) is None and self._follow(before, last))):
+                    whole[end] = inner[start] + 1
+        return whole
 
 
 class WordCounts(dict):
-    """Tokens of one word (bytes without ASCII white space), encoded when first asked for."""
+    """For each word (bytes without ASCII white space), the tokens at the end of each of its characters."""
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
-        self._tokenizer = tokenizer
-
-    def learn(self, words: set[bytes]) -> None:
-        new = [w for w in words if w not in self]
-        texts = [w.decode("utf-8", "replace") for w in new]
-        for word, coded in zip(new, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            self[word] = len(coded)
+        described = json.loads(tokenizer.to_str())
+        if described["model"]["type"] != "BPE" or not described["model"]["end_of_word_suffix"]:
+            raise ValueError("Prefix counts need a byte-pair tokenizer that marks the ends of words")
+        if tokenizer.encode("a \n a", add_special_tokens=False).ids != 2 * tokenizer.encode("a", add_special_tokens=False).ids:
+            raise ValueError("Prefix counts need a tokenizer that drops white space")
+        self._normal, self._split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
+        self._merges = Merges(described["model"])
+        special = sorted((t["content"] for t in described["added_tokens"]), key=len, reverse=True)
+        self._special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
 
-    def __missing__(self, word: bytes) -> int:
-        self.learn({word})
+    def __missing__(self, word: bytes) -> Sequence[int]:
+        text = word.decode("utf-8", "replace")
+        found, start = [0], 0
+        for special in self._special.finditer(text):
+            # A prefix that cuts a special token is ordinary text.
+            plain = self._plain(text[start : special.end() - 1])
+            before = found[-1]
+            found += [before + n for n in plain[1:]]
+            found.append(before + plain[special.start() - start] + 1)
+            start = special.end()
+        rest = self._plain(text[start:])
+        found = found + [found[-1] + n for n in rest[1:]] if start else rest
+        self[word] = bytes(found) if max(found) < 256 else array("i", found)
         return self[word]
 
+    def _plain(self, text: str) -> list[int]:
+        """Tokens of every prefix of a text without special tokens; inside a combined letter, those before it."""
+        normal, places = self._normal(text), None
+        if not text.isascii() and (len(normal) != len(text) or not is_normalized("NFC", text)):
+            normal, places = self._aligned(text)
+        counts, before, filled = [0] * (len(normal) + 1), 0, 0
+        for piece, (start, end) in self._split(normal):
+            for i in range(filled + 1, start + 1):
+                counts[i] = before
+            own = self._merges.short(piece) if len(piece) < 256 else self._merges.counts(piece)
+            ends = range(1, len(own)) if len(piece) == end - start else accumulate(len(c.encode()) for c in normal[start:end])
+            counts[start + 1 : end + 1] = [before + own[at] for at in ends]
+            if end - start > 2 and normal[start] == "'" and normal[start + 1].isalpha():
+                # A contraction that is cut is an apostrophe and a letter, not one piece.
+                counts[start + 2] = before + sum(self._merges.counts(p)[-1] for p, _ in self._split(normal[start : start + 2]))
+            before, filled = before + own[-1], end
+        for i in range(filled + 1, len(counts)):
+            counts[i] = before
+        return counts if places is None else [counts[p] for p in places]
+
+    def _aligned(self, text: str) -> tuple[str, list[int]]:
+        """The normal form, and the place in it that each prefix of the text reaches."""
+        parts, places, size, start = [], [0], 0, 0
+        for i in range(1, len(text) + 1):
+            if i < len(text) and (combining(text[i]) or 0x1160 <= ord(text[i]) < 0x1200):
+                places.append(size)
+                continue
+            parts.append(self._normal(text[start:i]))
+            size, start = size + len(parts[-1]), i
+            places.append(size)
+        return "".join(parts), places
+
 
 _known: dict[int, WordCounts] = {}
 
@@ -67,10 +206,10 @@ class PrefixCounts:
     """Exact token counts of one text at every prefix that a question may ask for."""
 
     def __init__(self, text: bytes, counts: WordCounts):
-        self._counts = counts
         self._text = text
         self._words = text.split()
-        sizes = np.fromiter(map(counts.__getitem__, self._words), dtype=np.int64, count=len(self._words))
+        self._counts = counts
+        sizes = np.fromiter((counts[w][-1] for w in self._words), dtype=np.int64, count=len(self._words))
         self.upto = np.concatenate(([0], np.cumsum(sizes)))
 
     @property
@@ -78,26 +217,40 @@ class PrefixCounts:
         return int(self.upto[-1])
 
     def at(self, n_bytes: int) -> int:
-        """Tokens of the first ``n_bytes`` bytes; only a cut word is encoded."""
-        words = self._text[:n_bytes].split()
-        return int(self.upto[len(words) - 1]) + self._counts[words[-1]] if words else 0
+        """Tokens of the whole characters in the first ``n_bytes`` bytes."""
+        words = self._text[:n_bytes].decode("utf-8", "ignore").encode().split()
+        if not words:
+            return 0
+        whole = self._counts[self._words[len(words) - 1]]
+        return int(self.upto[len(words) - 1]) + whole[len(words[-1].decode())]
 
     def words_within(self, budget: int) -> int:
         """How many whole words from the start fit into ``budget`` tokens."""
         return bisect_right(self.upto, budget) - 1
 
+    def cut_word(self, budget: int) -> str:
+        """What still fits of the first word that doesn't fit as a whole."""
+        words = self.words_within(budget)
+        if words == len(self._words):
+            return ""
+        left, counts = budget - int(self.upto[words]), self._counts[self._words[words]]
+        fits = next(i for i in range(len(counts) - 1, -1, -1) if counts[i] <= left)
+        return self._words[words].decode("utf-8", "replace")[:fits]
+
 
 def token_counts(docs: DataFrame, tokenizer_path: str, text: str = "text", limit: int = LIMIT) -> DataFrame:
-    """Add n_bytes, n_tokens, over_limit and ``words_within_limit``, the whole words that fit the limit.
+    """Add n_bytes, n_tokens, over_limit and what fits the limit.
 
-    The tokenizer file is read where the job is started and sent to the
-    executors, a few megabytes at most.
+    ``words_within_limit`` counts the whole words that fit from the start, and
+    ``cut_word`` is the part of the next word that still does. The tokenizer
+    file is read where the job is started and sent to the executors, a few
+    megabytes at most.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         model = docs.sparkSession.sparkContext.broadcast(file.read())
+    fields = [("n_bytes", pa.int64()), ("n_tokens", pa.int64()), ("words_within_limit", pa.int64()), ("cut_word", pa.string())]
 
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         counts = word_counts(model.value)
         for batch in batches:
             rows = []
@@ -105,25 +258,20 @@ def token_counts(docs: DataFrame, tokenizer_path: str, text: str = "text", limit
                 content = cell.as_py() or b""
                 if len(counts) > CACHED_WORDS:
                     counts.clear()
-                counts.learn(set(content.split()))
                 prefixes = PrefixCounts(content, counts)
-                rows.append((len(content), prefixes.total, prefixes.words_within(limit)))
-            columns = list(zip(*rows)) or [(), (), ()]
-            yield pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in columns], ["n_bytes", "n_tokens", "words_within_limit"])
+                rows.append((len(content), prefixes.total, prefixes.words_within(limit), prefixes.cut_word(limit)))
+            columns = list(zip(*rows)) or [()] * len(fields)
+            yield pa.StructArray.from_arrays([pa.array(c, kind) for c, (_, kind) in zip(columns, fields)], [n for n, _ in fields])
 
-    counted = F.arrow_udf(count, "n_bytes long, n_tokens long, words_within_limit long")
+    counted = F.arrow_udf(count, "n_bytes long, n_tokens long, words_within_limit long, cut_word string")
     out = docs.withColumn("_counted", counted(F.col(text)))
     return out.withColumns(
-        {
-            "n_bytes": F.col("_counted.n_bytes"),
-            "n_tokens": F.col("_counted.n_tokens"),
-            "over_limit": F.col("_counted.n_tokens") > limit,
-            "words_within_limit": F.col("_counted.words_within_limit"),
-        }
+        {name: F.col(f"_counted.{name}") for name, _ in fields} | {"over_limit": F.col("_counted.n_tokens") > limit}
     ).drop("_counted")
 
 
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact token count of every document, and which exceed a context of 2,048 tokens."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return token_counts(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)).drop("text")
+    counted = token_counts(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit", "words_within_limit", "cut_word")

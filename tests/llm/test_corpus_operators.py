@@ -49,9 +49,27 @@ def test_tokens_equal_the_library_on_texts_and_prefixes(docs, none):
     assert found[0]["over_limit"] and count(" ".join(PROSE.split()[: found[0]["words_within_limit"]])) <= 100
     prefixes = tokens.PrefixCounts(PROSE.encode(), tokens.WordCounts(library))
     assert [prefixes.at(n) for n in range(0, 200, 7)] == [count(PROSE[:n]) for n in range(0, 200, 7)]
+    fitting = max(n for n in range(len(PROSE)) if count(PROSE[:n]) <= 100)
+    assert " ".join([*PROSE.split()[: found[0]["words_within_limit"]], found[0]["cut_word"]]) == PROSE[:fitting]
     assert tokens.token_counts(none, path).count() == 0
 
 
+def test_every_prefix_of_odd_words_has_the_count_of_the_library():
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], tokens.TOKENIZER_FILE))
+    counts, random = tokens.WordCounts(library), np.random.default_rng(5)
+    words = ["don't've", "x<|endoftext|>y's", "<|startoftext|><|endoftext|>", "İstanbul", "ΣΑΣ", "한글", "a\u00a0b", "aaaaaaaaaaa", "😀!!'ll"]
+    words += ["".join(random.choice(list("aabethin'rsv.,!12é各<|>"), size)) for size in random.integers(1, 15, 500)]
+    for word in words:
+        expected = [len(library.encode(word[:n], add_special_tokens=False)) for n in range(len(word) + 1)]
+        assert list(counts[word.encode()]) == expected, word
+    assert list(counts["e\u0301a".encode()])[2:] == [len(library.encode(t)) for t in ("é", "éa")]
+
+
+def test_tokenizers_that_keep_white_space_are_refused():
+    with pytest.raises(ValueError, match="ends of words"):
+        tokens.WordCounts(Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
+
+
 def test_repeated_lines_stay_in_the_first_document(docs, none):
     found = by_id(lines.drop_repeated_lines(docs))
     assert found[12]["text"] == TEXTS[12] and found[13]["text"] == "another line here"

@@ -5,10 +5,11 @@ prefix follows from what it makes of shorter ones: the last token of a prefix
 is the only vocabulary entry ending there that the merges keep apart from the
 last token before it. One pass over a word therefore gives the exact count at
 the end of each of its characters, and no prefix is ever encoded. White space
-is dropped and nothing is merged across it, so a text's counts are running sums
-over its words; truncation and budget questions are searches in them. Words
-repeat, so a Python worker keeps the counts of each distinct word while its
-bounded cache lasts.
+is dropped and nothing is merged across it, so the counts at the ends of words
+are running sums; truncation and budget questions are searches in them, and in
+the characters of the one word that a cut falls into. Only such words need the
+pass over their characters. Words repeat, so a Python worker keeps the count of
+each distinct word while its bounded cache lasts.
 
 Defined results: a null text counts as empty, 0 bytes and 0 tokens. Special
 tokens written in a text are counted as the tokenizer's library does by
@@ -22,10 +23,9 @@ from __future__ import annotations
 import json
 import os
 import re
-from array import array
 from bisect import bisect_right
-from collections.abc import Iterator, Sequence
-from functools import lru_cache
+from collections.abc import Iterator
+from functools import cached_property
 from itertools import accumulate
 from unicodedata import combining, is_normalized
 
@@ -41,7 +41,7 @@ from levyline.llm.common import read_table
 TOKENIZER_FILE = "word_bpe_49k.json"
 LIMIT = 2048
 #: Distinct words whose counts a Python worker remembers; beyond that it starts anew.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
 #: Pairs of neighbouring tokens that a Python worker remembers; beyond that it starts anew.
 CACHED_PAIRS = 1_000_000
 NEVER = 1 << 60
@@ -67,7 +67,6 @@ class Merges:
         for text, found in ends.items():
             self._tokens.add_word(text, (len(text), *found))
         self._tokens.make_automaton()
-        self.short = lru_cache(CACHED_WORDS)(lambda symbols: bytes(self.counts(symbols)))
 
     def _edge(self, token: str, side: int) -> list[tuple[str, int]]:
         """Symbols that stand at one edge of a token while it is merged, and the rank of the merge that ends each."""
@@ -128,7 +127,7 @@ class Merges:
 
 
 class WordCounts(dict):
-    """For each word (bytes without ASCII white space), the tokens at the end of each of its characters."""
+    """Tokens of one word (bytes without ASCII white space), encoded when first asked for."""
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
@@ -137,12 +136,27 @@ class WordCounts(dict):
             raise ValueError("Prefix counts need a byte-pair tokenizer that marks the ends of words")
         if tokenizer.encode("a \n a", add_special_tokens=False).ids != 2 * tokenizer.encode("a", add_special_tokens=False).ids:
             raise ValueError("Prefix counts need a tokenizer that drops white space")
+        self._tokenizer, self._model = tokenizer, described["model"]
         self._normal, self._split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
-        self._merges = Merges(described["model"])
         special = sorted((t["content"] for t in described["added_tokens"]), key=len, reverse=True)
         self._special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
 
-    def __missing__(self, word: bytes) -> Sequence[int]:
+    def learn(self, words: set[bytes]) -> None:
+        new = [w for w in words if w not in self]
+        texts = [w.decode("utf-8", "replace") for w in new]
+        for word, coded in zip(new, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            self[word] = len(coded)
+
+    def __missing__(self, word: bytes) -> int:
+        self.learn({word})
+        return self[word]
+
+    @cached_property
+    def _merges(self) -> Merges:
+        return Merges(self._model)
+
+    def prefixes(self, word: bytes) -> list[int]:
+        """Tokens at the end of each character of a word, from the empty prefix on."""
         text = word.decode("utf-8", "replace")
         found, start = [0], 0
         for special in self._special.finditer(text):
@@ -153,9 +167,7 @@ class WordCounts(dict):
             found.append(before + plain[special.start() - start] + 1)
             start = special.end()
         rest = self._plain(text[start:])
-        found = found + [found[-1] + n for n in rest[1:]] if start else rest
-        self[word] = bytes(found) if max(found) < 256 else array("i", found)
-        return self[word]
+        return found + [found[-1] + n for n in rest[1:]]
 
     def _plain(self, text: str) -> list[int]:
         """Tokens of every prefix of a text without special tokens; inside a combined letter, those before it."""
@@ -166,7 +178,7 @@ class WordCounts(dict):
         for piece, (start, end) in self._split(normal):
             for i in range(filled + 1, start + 1):
                 counts[i] = before
-            own = self._merges.short(piece) if len(piece) < 256 else self._merges.counts(piece)
+            own = self._merges.counts(piece)
             ends = range(1, len(own)) if len(piece) == end - start else accumulate(len(c.encode()) for c in normal[start:end])
             counts[start + 1 : end + 1] = [before + own[at] for at in ends]
             if end - start > 2 and normal[start] == "'" and normal[start + 1].isalpha():
@@ -209,7 +221,7 @@ class PrefixCounts:
         self._text = text
         self._words = text.split()
         self._counts = counts
-        sizes = np.fromiter((counts[w][-1] for w in self._words), dtype=np.int64, count=len(self._words))
+        sizes = np.fromiter(map(counts.__getitem__, self._words), dtype=np.int64, count=len(self._words))
         self.upto = np.concatenate(([0], np.cumsum(sizes)))
 
     @property
@@ -221,8 +233,8 @@ class PrefixCounts:
         words = self._text[:n_bytes].decode("utf-8", "ignore").encode().split()
         if not words:
             return 0
-        whole = self._counts[self._words[len(words) - 1]]
-        return int(self.upto[len(words) - 1]) + whole[len(words[-1].decode())]
+        cut = self._counts.prefixes(self._words[len(words) - 1])
+        return int(self.upto[len(words) - 1]) + cut[len(words[-1].decode())]
 
     def words_within(self, budget: int) -> int:
         """How many whole words from the start fit into ``budget`` tokens."""
@@ -233,7 +245,7 @@ class PrefixCounts:
         words = self.words_within(budget)
         if words == len(self._words):
             return ""
-        left, counts = budget - int(self.upto[words]), self._counts[self._words[words]]
+        left, counts = budget - int(self.upto[words]), self._counts.prefixes(self._words[words])
         fits = next(i for i in range(len(counts) - 1, -1, -1) if counts[i] <= left)
         return self._words[words].decode("utf-8", "replace")[:fits]
 
@@ -251,6 +263,7 @@ def token_counts(docs: DataFrame, tokenizer_path: str, text: str = "text", limit
     fields = [("n_bytes", pa.int64()), ("n_tokens", pa.int64()), ("words_within_limit", pa.int64()), ("cut_word", pa.string())]
 
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         counts = word_counts(model.value)
         for batch in batches:
             rows = []
@@ -258,6 +271,7 @@ def token_counts(docs: DataFrame, tokenizer_path: str, text: str = "text", limit
                 content = cell.as_py() or b""
                 if len(counts) > CACHED_WORDS:
                     counts.clear()
+                counts.learn(set(content.split()))
                 prefixes = PrefixCounts(content, counts)
                 rows.append((len(content), prefixes.total, prefixes.words_within(limit), prefixes.cut_word(limit)))
             columns = list(zip(*rows)) or [()] * len(fields)

@@ -61,8 +61,8 @@ def test_every_prefix_of_odd_words_has_the_count_of_the_library():
     words += ["".join(random.choice(list("aabethin'rsv.,!12é各<|>"), size)) for size in random.integers(1, 15, 500)]
     for word in words:
         expected = [len(library.encode(word[:n], add_special_tokens=False)) for n in range(len(word) + 1)]
-        assert list(counts[word.encode()]) == expected, word
-    assert list(counts["e\u0301a".encode()])[2:] == [len(library.encode(t)) for t in ("é", "éa")]
+        assert counts.prefixes(word.encode()) == expected, word
+    assert counts.prefixes("e\u0301a".encode())[2:] == [len(library.encode(t)) for t in ("é", "éa")]
 
 
 def test_tokenizers_that_keep_white_space_are_refused():

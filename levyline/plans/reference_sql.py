@@ -29,6 +29,7 @@ ALIASES = {
     "unmatched_descriptions": "unmatched",
     "product_rule_match": "prm",
     "workbook_rates": "wrates",
+    "duplicate_delivery_check": "copies",
 }
 
 

@@ -8,13 +8,11 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from levyline.sources.storage import run_folder
+from levyline.sources.storage import run_folder, stored, stored_at
 from levyline.sources.tables import TableFolder
 
 #: One character of a word: anything but a space, tab, line feed, vertical tab, form feed or return.
 WORD_CHAR = r"[^\x20\x09-\x0D]"
-#: Spark's setting that deletes a query's shuffle files when it ends.
-FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -22,29 +20,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return TableFolder(spark, tables_dir).read(name)
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to a new folder in the cluster's shared storage and read it back.
-
-    Later steps then start from files that outlive any executor, and Spark
-    plans them with the table's true size, so small results are broadcast and
-    large ones are not. Nothing needs the write's shuffle files after it, so
-    executors delete them at once instead of keeping them until the session
-    collects garbage.
-    """
-    return _stored_at(df, run_folder(df.sparkSession, purpose))
-
-
-def _stored_at(df: DataFrame, path: str) -> DataFrame:
-    spark = df.sparkSession
-    before = spark.conf.get(FREE_SHUFFLES)
-    spark.conf.set(FREE_SHUFFLES, "true")
-    try:
-        df.write.parquet(path)
-    finally:
-        spark.conf.set(FREE_SHUFFLES, before)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 @contextmanager
 def scratch(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Gives a function like ``stored`` for large tables that only the block reads; their folders go when it ends."""
@@ -52,7 +27,7 @@ def scratch(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame],
 
     def store(df: DataFrame) -> DataFrame:
         paths.append(run_folder(spark, purpose))
-        return _stored_at(df, paths[-1])
+        return stored_at(df, paths[-1])
 
     try:
         yield store

@@ -225,7 +225,7 @@ def link_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     same = ["n_shingles", "d1", "d2"]
     with scratch(docs.sparkSession, "links") as store:
         cut = store(_signed(docs, words, percent))
-        signed = stored(cut.drop("parts"), "links")
+        signed = stored(cut.drop("cuts"), "links")
         classes = stored(signed.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first")), "links")
         firsts = classes.select(F.col("first").alias("doc_id"))
         clusters = _clusters(cut.where("n_shingles > 0").join(bounded_broadcast(firsts, SENT_IDS), "doc_id", "left_semi"))

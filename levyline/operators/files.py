@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from levyline.functions import dates, numbers
+from levyline.operators.copies import distinct_rows
+from levyline.sources.storage import stored
 
 # File-name prefixes and suffixes of each landed source, compared ignoring case.
 ORDER_PREFIX = "order details_"
@@ -69,34 +71,23 @@ def duplicate_deliveries(order_details: DataFrame) -> DataFrame:
     """Pairs of distinct order files with identical content (their distinct rows, nulls equal).
 
     Each file gets an order-independent fingerprint (row count and two sums
-    of row hashes); files are paired only within a fingerprint, and each
-    candidate pair is then confirmed row by row, so the result is exact.
+    of row hashes) and files are paired only within a fingerprint. Only rows of
+    paired files are then shuffled, to count those that both files hold, so
+    the result is exact.
     """
-    rows = order_details.select("source_file", *CONTENT_COLUMNS).distinct()
-    content = F.to_json(F.struct(*[F.col(c) for c in CONTENT_COLUMNS]))
-    hashed = rows.withColumns({"_h1": F.xxhash64(content), "_h2": F.hash(content)})
-    prints = hashed.groupBy("source_file").agg(
+    rows = distinct_rows(order_details, "source_file", *CONTENT_COLUMNS)
+    prints = rows.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.sum(F.col("_h1").cast("decimal(38,0)")).alias("_s1"),
-        F.sum(F.col("_h2").cast("decimal(38,0)")).alias("_s2"),
+        F.sum(F.xxhash64(*CONTENT_COLUMNS).cast("decimal(38,0)")).alias("s1"),
+        F.sum(F.hash(*CONTENT_COLUMNS).cast("decimal(38,0)")).alias("s2"),
     )
-    a = prints.select(F.col("source_file").alias("file_a"), "lines", F.col("_s1").alias("a1"), F.col("_s2").alias("a2"))
-    b = prints.select(F.col("source_file").alias("file_b"), F.col("lines").alias("b_lines"), F.col("_s1").alias("b1"),
-                      F.col("_s2").alias("b2"))
-    pairs = a.join(
-        b,
-        (F.col("lines") == F.col("b_lines")) & (F.col("a1") == F.col("b1")) & (F.col("a2") == F.col("b2"))
-        & (F.col("file_a") < F.col("file_b")),
-        "inner",
-    ).select("file_a", "file_b", "lines")
-    ra = hashed.select(F.col("source_file").alias("_fa"), F.col("_h1").alias("_ah"), *[F.col(c).alias(f"a_{c}") for c in CONTENT_COLUMNS])
-    rb = hashed.select(F.col("source_file").alias("_fb"), F.col("_h1").alias("_bh"), *[F.col(c).alias(f"b_{c}") for c in CONTENT_COLUMNS])
-    left = pairs.join(ra, F.col("file_a") == F.col("_fa"), "inner")
-    same = (F.col("file_b") == F.col("_fb")) & (F.col("_ah") == F.col("_bh"))
-    for c in CONTENT_COLUMNS:
-        same = same & F.col(f"a_{c}").eqNullSafe(F.col(f"b_{c}"))
-    matched = left.join(rb, same, "inner").groupBy("file_a", "file_b", "lines").agg(F.count(F.lit(1)).alias("_matched"))
-    return matched.filter(F.col("_matched") == F.col("lines")).select("file_a", "file_b", "lines")
+    prints = stored(prints.where("source_file is not null"), "deliveries")
+    a, b = (prints.withColumnRenamed("source_file", name) for name in ("file_a", "file_b"))
+    pairs = a.join(b, ["lines", "s1", "s2"]).where("file_a < file_b").select("file_a", "file_b", "lines")
+    sides = stored(pairs.withColumn("source_file", F.explode(F.array("file_a", "file_b"))), "deliveries")
+    held = rows.join(sides, "source_file").groupBy("file_a", "file_b", "lines", *CONTENT_COLUMNS).agg(F.count(F.lit(1)).alias("files"))
+    both = held.where("files = 2").groupBy("file_a", "file_b", "lines").agg(F.count(F.lit(1)).alias("matched"))
+    return both.where("matched = lines").select("file_a", "file_b", "lines")
 
 
 def surplus_files(order_details: DataFrame) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from collections import Counter
 
-from levyline.operators import conform, copies
+from pyspark.sql import functions as F
+
+from levyline.operators import conform, copies, files
 from levyline.sources.tables import TableFolder
 from tests.builders import ORDER_COLUMNS
 
@@ -27,3 +29,15 @@ def test_only_copied_lines_are_shuffled(spark, sf001):
     plan = lines._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Union") == 1 and plan.count("Aggregate") == 1
     assert "BroadcastHashJoin" in lines._jdf.queryExecution().executedPlan().toString()
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_files_delivered_again_are_found_without_joining_all_lines(spark):
+    keys = [(f, n) for f in ("a", "b", "c", "d") for n in range(50)] + [("d", 50), ("a", 7)]
+    lines = _lines(spark, keys).withColumn("product_desc", F.lit(None).cast("string"))
+    found = files.duplicate_deliveries(lines)
+    assert sorted(map(tuple, found.collect())) == [("a", "b", 50), ("a", "c", 50), ("b", "c", 50)]
+    assert "SortMergeJoin" not in _plan(found)

@@ -91,8 +91,11 @@ def duplicate_deliveries(order_details: DataFrame) -> DataFrame:
 
 
 def surplus_files(order_details: DataFrame) -> DataFrame:
-    """Order files whose content another file has too: all of a group but its first by name."""
-    return duplicate_deliveries(order_details).select(F.col("file_b").alias("source_file")).distinct()
+    """Order files whose content another file has too: all of a group but its first by name.
+
+    The list is stored, so that Spark sends it to the lines while it is short.
+    """
+    return stored(duplicate_deliveries(order_details).select(F.col("file_b").alias("source_file")).distinct(), "deliveries")
 
 
 def redelivery_correction(fact: DataFrame, surplus: DataFrame) -> DataFrame:

@@ -41,3 +41,6 @@ def test_files_delivered_again_are_found_without_joining_all_lines(spark):
     found = files.duplicate_deliveries(lines)
     assert sorted(map(tuple, found.collect())) == [("a", "b", 50), ("a", "c", 50), ("b", "c", 50)]
     assert "SortMergeJoin" not in _plan(found)
+    surplus = files.surplus_files(lines)
+    assert {r.source_file for r in surplus.collect()} == {"b", "c"}
+    assert "BroadcastHashJoin" in _plan(lines.join(surplus, "source_file", "left_anti"))

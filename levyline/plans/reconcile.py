@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from levyline.operators import dimensions as dims, files, reconcile
+from levyline.operators import conform, dimensions as dims, files, reconcile
 from levyline.plans.facts import component_fact, paid_orders
 from levyline.plans.vendor import conformed_exports
 from levyline.settings import DEFAULT, TaxSettings
@@ -16,8 +16,9 @@ from levyline.sources.tables import TableFolder
 def source_reconciliation(spark: SparkSession, tables_dir: str, settings: TaxSettings = DEFAULT) -> DataFrame:
     """Order exports against vendor exports, sale by sale; an order file delivered twice counts once."""
     tables = TableFolder(spark, tables_dir)
-    once = paid_orders(tables, settings).join(files.surplus_files(tables.order_details()), "source_file", "left_anti")
-    return reconcile.source_reconciliation(once, conformed_exports(tables, settings))
+    paid = conform.paid_lines(conform.conform_order_lines(tables.order_details(), settings, few_copies=True))
+    once = paid.join(files.surplus_files(tables.order_details()), "source_file", "left_anti")
+    return reconcile.source_reconciliation(once, conformed_exports(tables, settings, few_copies=True))
 
 
 def silent_devices(

@@ -102,16 +102,13 @@ def quarterly_return(spark: SparkSession, tables_dir: str, settings: TaxSettings
         F.sum("tax_due").cast(numbers.MONEY).alias("tax_due"),
     )
     cov = wide.groupBy(F.col("filing_period").alias("_cov_p")).agg(
-        (F.count_if(quality.mapped(wide)) / F.count(F.lit(1))).alias("line_coverage")
+        (F.count_if(quality.mapped(wide)) / F.count(F.lit(1))).alias("line_coverage"),
+        F.sum(F.size(quality.line_reasons(wide))).alias("exceptions"),
     )
-    exc = quality.mapping_exceptions(wide).join(
-        wide.select("source_file", "row_no", F.col("filing_period").alias("_exc_p")), ["source_file", "row_no"]
-    ).groupBy("_exc_p").agg(F.count(F.lit(1)).alias("exceptions"))
     par = parity_of(audit_wide(tables, settings), settings.parity_tolerance, settings.filing_frequency).groupBy(
         F.col("filing_period").alias("_par_p")
     ).agg(F.count(F.lit(1)).alias("parity_groups"), F.count_if("within").alias("parity_within"))
     x = ret.join(cov, F.col("filing_period").eqNullSafe(F.col("_cov_p")), "left")
-    x = x.join(exc, F.col("filing_period").eqNullSafe(F.col("_exc_p")), "left")
     x = x.join(par, F.col("filing_period").eqNullSafe(F.col("_par_p")), "left")
     coverage_ok = F.col("line_coverage") >= F.lit(settings.coverage_threshold)
     parity_ok = F.coalesce(F.col("parity_within") == F.col("parity_groups"), F.lit(False))

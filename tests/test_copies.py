@@ -5,6 +5,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from levyline.operators import conform, copies, files
+from levyline.plans.files import quarterly_return
 from levyline.sources.tables import TableFolder
 from tests.builders import ORDER_COLUMNS
 
@@ -44,3 +45,8 @@ def test_files_delivered_again_are_found_without_joining_all_lines(spark):
     surplus = files.surplus_files(lines)
     assert {r.source_file for r in surplus.collect()} == {"b", "c"}
     assert "BroadcastHashJoin" in _plan(lines.join(surplus, "source_file", "left_anti"))
+
+
+def test_the_return_joins_periods_and_never_lines(spark, sf001):
+    plan = quarterly_return(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert not [step for step in plan.split("\n") if " Join " in f" {step}" and "row_no" in step]

@@ -1,11 +1,13 @@
 """Lines landed more than once, on rows made up for the test."""
 
+import time
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 from levyline.operators import conform, copies, files
 from levyline.plans.files import quarterly_return
+from levyline.sources import sinks
 from levyline.sources.tables import TableFolder
 from tests.builders import ORDER_COLUMNS
 
@@ -50,3 +52,16 @@ def test_files_delivered_again_are_found_without_joining_all_lines(spark):
 def test_the_return_joins_periods_and_never_lines(spark, sf001):
     plan = quarterly_return(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert not [step for step in plan.split("\n") if " Join " in f" {step}" and "row_no" in step]
+
+
+def test_writing_a_table_deletes_the_shuffle_files_of_earlier_ones(spark, scratch_dir):
+    disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    shuffled = lambda: {b for b in disk.getAllBlocks().mkString("\n").split("\n") if b.startswith("shuffle_")}
+    before = shuffled()
+    sinks.write_table(spark.range(1000).repartition(5, "id"), f"{scratch_dir}/first")
+    of_first, until = shuffled() - before, time.monotonic() + 20
+    assert of_first
+    while of_first & shuffled() and time.monotonic() < until:
+        sinks.write_csv(spark.range(3), f"{scratch_dir}/next")
+        time.sleep(0.2)
+    assert not of_first & shuffled()

@@ -65,15 +65,16 @@ def refund_matching(fact: DataFrame) -> DataFrame:
     close like brackets: a refund closes the latest sale still open. With the
     number of open sales as a running sum, a refund and its sale are
     neighbours among the lines that cross the same level. Lines without a
-    date, device or SKU match nothing.
+    date, device or SKU match nothing. Equal sales of one day have equal tax, so
+    sales are sent without what tells them apart.
     """
     refund = F.col("amount") < 0
     # Lines that can't match get a key of their own, so they never meet in one task.
     known = F.col("txn_date").isNotNull() & F.col("device_id").isNotNull() & F.col("sku").isNotNull()
     alone = F.when(~known, F.struct("source_file", "row_no"))
-    lines = fact.where("amount != 0").select(
-        "source_file", "row_no", "txn_date", "device_id", "sku", "jurisdiction_code", "amount", "tax_total",
-        refund.alias("refund"), F.abs("amount").alias("size"), alone.alias("alone"),
+    own = [F.when(refund, F.col(c)).alias(c) for c in ("source_file", "row_no", "jurisdiction_code")]
+    lines = fact.where((F.col("amount") != 0) & (refund | known)).select(
+        *own, "txn_date", "device_id", "sku", "amount", "tax_total", refund.alias("refund"), F.abs("amount").alias("size"), alone.alias("alone"),
     )
     key, order = ["device_id", "sku", "size", "alone"], ["txn_date", "refund", "source_file", "row_no"]
     open_sales = F.sum(F.when(F.col("refund"), -1).otherwise(1)).over(

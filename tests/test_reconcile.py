@@ -38,3 +38,11 @@ def test_refunds_made_up_for_the_test_pair_like_brackets(spark):
     )
     found = {r.row_no: r.sale_date and r.sale_date.day - 1 for r in refund_matching(fact).collect()}
     assert found == {3: 2, 4: 1, 5: None, 7: 6, 8: None}
+
+
+def test_sales_are_matched_without_their_file_and_row(spark):
+    from levyline.operators.reconcile import refund_matching
+
+    columns = "source_file string, row_no long, txn_date date, device_id string, sku string, jurisdiction_code string, amount decimal(18,2), tax_total decimal(18,2)"
+    plan = refund_matching(spark.createDataFrame([], columns).repartition(2))._jdf.queryExecution().analyzed().toString()
+    assert "THEN source_file" in plan

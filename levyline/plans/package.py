@@ -9,13 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from levyline.functions import numbers
-from levyline.operators import quality, reports
+from levyline.operators import dimensions as dims, quality, reports
 from levyline.plans.facts import order_tax_lines
 from levyline.settings import DEFAULT, TaxSettings
 from levyline.sources import sinks
 from levyline.sources.tables import TableFolder
 
 
+#: What the three outputs read of the taxed lines.
+LINE_COLUMNS = [
+    "source_file", "row_no", "txn_date", "filing_period", "device_id", "sku", "amount", "taxability", "jurisdiction_code",
+    *[f"{kind}_{c}" for kind in ("rate", "tax4") for c in dims.COMPONENTS], "other_rates", "tax_total",
+    "bad_amount", "no_class", "no_jurisdiction", "no_rate",
+]
+
+
 def filing_package_csv(
     spark: SparkSession, tables_dir: str, out_dir: str, frequency: str = "Quarterly", settings: TaxSettings = DEFAULT
 ) -> DataFrame:
@@ -27,7 +35,7 @@ def filing_package_csv(
     of their own, which has no return lines.
     """
     root, settings = out_dir.rstrip("/"), replace(settings, filing_frequency=frequency)
-    sinks.write_table(order_tax_lines(TableFolder(spark, tables_dir), settings), f"{root}/lines")
+    sinks.write_table(order_tax_lines(TableFolder(spark, tables_dir), settings).select(*LINE_COLUMNS), f"{root}/lines")
     lines = spark.read.parquet(f"{root}/lines")
     reasons = lines.withColumn("reason", F.explode(quality.line_reasons(lines)))
     outputs = {

@@ -106,6 +106,7 @@ def test_gtins(spark):
 def test_the_package_is_replaced_as_a_whole(spark, odd, tmp_path):
     out = str(tmp_path / "out")
     first = {(r.filing_period, r.output): (r.rows, r.tax) for r in package.filing_package_csv(spark, odd, out).collect()}
+    assert not {"description", "txn_status", "rounding_adj"} & set(spark.read.parquet(f"{out}/lines").columns)
     assert first[None, "return_lines"] == (0, Decimal("0.00")) and first[None, "exceptions"][0] > 0
     tables = golden_tables()
     tables["order_details"][1][0] = ("Order details_golden.csv", 1, "junk", "1001", '0"1,\n2', "Twix", "1", "1.50", "PAID")

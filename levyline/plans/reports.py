@@ -12,6 +12,7 @@ from levyline.functions.taxability import classify_label
 from levyline.operators import dimensions as dims, fact, files, quality, reports, sheets
 from levyline.plans.facts import flat_fact, order_tax_lines
 from levyline.settings import DEFAULT, TaxSettings
+from levyline.sources.storage import stored
 from levyline.sources.tables import TableFolder
 
 
@@ -161,7 +162,21 @@ def redelivery_correction(spark: SparkSession, tables_dir: str, settings: TaxSet
     return files.redelivery_correction(order_tax_lines(tables, settings), files.surplus_files(tables.order_details()))
 
 
-def filed_return_parity(spark: SparkSession, tables_dir: str, filed: DataFrame, settings: TaxSettings = DEFAULT) -> DataFrame:
-    """Each return as filed (filing_period, jurisdiction_code, tax_filed) against the tax computed now."""
-    now = _wide(spark, tables_dir, settings).withColumnRenamed("tax_total", "tax_due")
+def tax_by_file(spark: SparkSession, tables_dir: str, settings: TaxSettings = DEFAULT) -> DataFrame:
+    """Tax due per order file, filing period and jurisdiction.
+
+    These sums are few next to the lines. They are stored, so a job that needs them twice taxes the lines once.
+    """
+    by_file = _wide(spark, tables_dir, settings).groupBy("source_file", "filing_period", "jurisdiction_code")
+    return stored(by_file.agg(F.sum("tax_total").alias("tax_due")), "tax_by_file")
+
+
+def filed_return_parity(
+    spark: SparkSession, tables_dir: str, filed: DataFrame, settings: TaxSettings = DEFAULT, due: DataFrame | None = None
+) -> DataFrame:
+    """Each return as filed (filing_period, jurisdiction_code, tax_filed) against the tax computed now.
+
+    ``due`` is the result of :func:`tax_by_file` where the caller has it already.
+    """
+    now = due if due is not None else tax_by_file(spark, tables_dir, settings)
     return quality.parity_against_filed(now, filed, settings.parity_tolerance)
